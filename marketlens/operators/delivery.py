@@ -93,8 +93,9 @@ def review_summary(reviews: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
 def weighted_orders(
     orders: DataFrame,
     customers: DataFrame,
-    reviews: DataFrame,
+    reviews: DataFrame | None,
     buyer_by: Sequence[str] = (),
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order (and buyer attribute combination) with fact weights.
 
@@ -102,14 +103,19 @@ def weighted_orders(
     ``day_delivered_carrier``, ``day_delivered_customer``, the ``buyer_by``
     columns, and the weights ``fact_rows`` (fact rows the order stands
     for), ``scored_rows`` (those with a score) and ``score_sum``.
+    ``summary`` replaces ``reviews`` when the per-order review summary of
+    :func:`review_summary` is already at hand (for example kept by a stream).
     """
     o = delivery_status(delivery_days(orders)).select(
         "order_id", "customer_id", "order_purchase_timestamp", "status",
         "day_delivered_carrier", "day_delivered_customer",
     )
     buyers = o.join(buyer_rows(customers, buyer_by), "customer_id", "left")
-    summary = review_summary(reviews)
-    w = buyers.join(summary, "order_id", "left")
+    if summary is None:
+        summary = review_summary(reviews)
+    w = buyers.join(
+        summary.select("order_id", "n_review_rows", "n_scored", "sum_score"), "order_id", "left"
+    )
     n_buyer = F.coalesce(F.col("n_buyer_rows"), F.lit(1)).cast("long")
     return w.select(
         "order_id", "order_purchase_timestamp", "status",
@@ -177,7 +183,8 @@ def scorecard_from_sums(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def delivery_scorecard(orders: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
+def delivery_scorecard(orders: DataFrame, customers: DataFrame, reviews: DataFrame | None,
+                       summary: DataFrame | None = None) -> DataFrame:
     """The nine-figure panel: late and on-time counts, late share, and the
     rounded mean review score and days to carrier handover of each class with
     their relative change.  One row; empty input gives counts 0, rest NULL.
@@ -185,7 +192,8 @@ def delivery_scorecard(orders: DataFrame, customers: DataFrame, reviews: DataFra
     The day mean is the time to the *carrier*, not to the buyer, and an order
     with two reviews counts twice, as on the original panel.
     """
-    return scorecard_from_sums(delivery_sums(weighted_orders(orders, customers, reviews)))
+    w = weighted_orders(orders, customers, reviews, summary=summary)
+    return scorecard_from_sums(delivery_sums(w))
 
 
 def delivery_scorecard_by_year(orders, customers, reviews) -> DataFrame:

@@ -20,6 +20,11 @@ def review_month_labels(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "order_id", month_label("review_creation_date").alias("label"))
 
 
+def scored_review_months(reviews: DataFrame) -> DataFrame:
+    """Per (order, survey year, survey month): scored review rows and score sum."""
+    return _scored_review_months(reviews)
+
+
 def _scored_review_months(reviews: DataFrame) -> DataFrame:
     created = F.col("review_creation_date")
     return (
@@ -42,10 +47,13 @@ def _order_weights(orders: DataFrame, customers: DataFrame, with_status: bool) -
     )
 
 
-def _monthly(orders, customers, reviews, with_status: bool) -> DataFrame:
+def _monthly(orders, customers, reviews, with_status: bool,
+             months: DataFrame | None = None) -> DataFrame:
     keys = ["year", "month"] + (["status"] if with_status else [])
+    if months is None:
+        months = _scored_review_months(reviews)
     joined = _order_weights(orders, customers, with_status).join(
-        _scored_review_months(reviews), "order_id", "inner"
+        months.select("order_id", "year", "month", "n_scored", "sum_score"), "order_id", "inner"
     )
     rows = F.col("n_buyer") * F.col("n_scored")
     return joined.groupBy(*keys).agg(
@@ -54,9 +62,15 @@ def _monthly(orders, customers, reviews, with_status: bool) -> DataFrame:
     )
 
 
-def monthly_reviews(orders: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Mean score and scored fact rows per survey month; NULL dates form one row."""
-    m = _monthly(orders, customers, reviews, with_status=False)
+def monthly_reviews(orders: DataFrame, customers: DataFrame, reviews: DataFrame | None,
+                    months: DataFrame | None = None) -> DataFrame:
+    """Mean score and scored fact rows per survey month; NULL dates form one row.
+
+    ``months`` replaces ``reviews`` when the summary of
+    :func:`scored_review_months` is already at hand (for example kept by a
+    stream).
+    """
+    m = _monthly(orders, customers, reviews, with_status=False, months=months)
     label = month_label_of("year", "month")
     return m.select(
         F.col("year").cast("int"), F.col("month").cast("int"), label.alias("date"),
