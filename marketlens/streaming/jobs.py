@@ -84,7 +84,7 @@ def _run_updates(updates: DataFrame, target: str, checkpoint: str,
 
 # --- distinct customers per year ------------------------------------------
 
-CUSTOMERS_PER_YEAR = StructType.fromDDL("year INT, nb_customers BIGINT")
+CUSTOMERS_PER_YEAR = "year INT, nb_customers BIGINT"
 
 
 def customers_per_year_updates(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -115,14 +115,12 @@ def run_customers_per_year(spark: SparkSession, orders_source: str, customers: D
 
 
 def current_customers_per_year(spark: SparkSession, target: str) -> DataFrame:
-    return latest(spark, target, ["year"], CUSTOMERS_PER_YEAR)
+    return latest(spark, target, ["year"], StructType.fromDDL(CUSTOMERS_PER_YEAR))
 
 
 # --- delivery scorecard ---------------------------------------------------
 
-REVIEW_SUMMARY = StructType.fromDDL(
-    "order_id STRING, n_review_rows BIGINT, n_scored BIGINT, sum_score BIGINT"
-)
+REVIEW_SUMMARY = "order_id STRING, n_review_rows BIGINT, n_scored BIGINT, sum_score BIGINT"
 
 
 def review_summary_updates(reviews: DataFrame) -> DataFrame:
@@ -144,15 +142,13 @@ def run_delivery_scorecard(spark: SparkSession, reviews_source: str, orders: Dat
 def current_delivery_scorecard(spark: SparkSession, target: str, orders: DataFrame,
                                customers: DataFrame) -> DataFrame:
     """The panel over the orders and the review summaries logged so far."""
-    summary = latest(spark, target, ["order_id"], REVIEW_SUMMARY)
+    summary = latest(spark, target, ["order_id"], StructType.fromDDL(REVIEW_SUMMARY))
     return d.delivery_scorecard(orders, customers, None, summary=summary)
 
 
 # --- monthly reviews ------------------------------------------------------
 
-REVIEW_MONTHS = StructType.fromDDL(
-    "order_id STRING, year INT, month INT, n_scored BIGINT, sum_score BIGINT"
-)
+REVIEW_MONTHS = "order_id STRING, year INT, month INT, n_scored BIGINT, sum_score BIGINT"
 
 
 def review_month_updates(reviews: DataFrame) -> DataFrame:
@@ -176,13 +172,13 @@ def run_monthly_reviews(spark: SparkSession, reviews_source: str, orders: DataFr
 
 def current_monthly_reviews(spark: SparkSession, target: str, orders: DataFrame,
                             customers: DataFrame) -> DataFrame:
-    months = latest(spark, target, ["order_id", "year", "month"], REVIEW_MONTHS)
+    months = latest(spark, target, ["order_id", "year", "month"], StructType.fromDDL(REVIEW_MONTHS))
     return r.monthly_reviews(orders, customers, None, months=months)
 
 
 # --- clean word frequencies -----------------------------------------------
 
-WORD_FREQUENCIES = StructType.fromDDL("word STRING, frequency BIGINT")
+WORD_FREQUENCIES = "word STRING, frequency BIGINT"
 
 
 def word_frequency_updates(reviews: DataFrame) -> DataFrame:
@@ -200,4 +196,4 @@ def run_word_frequencies(spark: SparkSession, reviews_source: str, target: str,
 
 
 def current_word_frequencies(spark: SparkSession, target: str) -> DataFrame:
-    return latest(spark, target, ["word"], WORD_FREQUENCIES)
+    return latest(spark, target, ["word"], StructType.fromDDL(WORD_FREQUENCIES))
