@@ -82,14 +82,17 @@ def _fold_udf():
     def fold(s: pd.Series) -> pd.Series:
         import unicodedata
 
+        import numpy as np
+
         codes, uniques = pd.factorize(s, use_na_sentinel=True)
-        folded = [
-            unicodedata.normalize("NFKD", u).encode("ascii", "ignore").decode("ascii")
-            for u in uniques
-        ]
-        out = pd.Series(folded, dtype=object).take(codes.clip(min=0)).reset_index(drop=True)
-        out[codes < 0] = None
-        return out
+        # One folding per distinct value; the trailing None is what the
+        # NULL code -1 picks.
+        folded = np.array(
+            [unicodedata.normalize("NFKD", u).encode("ascii", "ignore").decode("ascii")
+             for u in uniques] + [None],
+            dtype=object,
+        )
+        return pd.Series(folded[codes], index=s.index, dtype=object)
 
     return fold
 
