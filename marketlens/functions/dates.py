@@ -27,6 +27,16 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def parse_time(text: Column | str, to: str = "timestamp_ntz") -> Column:
+    """Text to a ``date`` or ``timestamp_ntz``; malformed text fails the job."""
+    from marketlens.functions.types import strict_cast
+    from pyspark.sql.types import DateType, TimestampNTZType
+
+    dtype = DateType() if to == "date" else TimestampNTZType()
+    c = _col(text)
+    return strict_cast(c, str(text) if isinstance(text, str) else "value", dtype)
+
+
 def calendar_year(ts: Column | str) -> Column:
     return F.year(_col(ts))
 

@@ -22,6 +22,11 @@ def conform_columns(df: DataFrame, table: str) -> DataFrame:
     return df.withColumnRenamed(zip_col, ZIP_KEY)
 
 
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is set (a score, a latitude, a message)."""
+    return df.where(F.col(column).isNotNull())
+
+
 def conform_customers(customers: DataFrame) -> DataFrame:
     """Buyer rows with ``customer_zip_code_prefix`` renamed; values unchanged."""
     return conform_columns(customers, "order_customers")

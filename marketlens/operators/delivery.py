@@ -286,36 +286,65 @@ def delivery_day_quantiles(
     return cum.groupBy("status").agg(F.max("total").cast("long").alias("n_rows"), *picks)
 
 
-def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller: distinct orders shipped, late and on-time among them, and
-    the mean score of all review rows of those orders.
-
-    An order counts once per seller however many items it holds; orders
-    missing from the order table are unclassified.  Items are shuffled once
-    on ``order_id``: the (order, seller) de-duplication and the joins with
-    the order status and the per-order review summary all reuse that
-    partitioning, and the per-seller totals are partially aggregated, so a
-    seller with a large share of the items does not gather them in one task.
+def order_group_scorecard(pairs: DataFrame, orders: DataFrame, reviews: DataFrame,
+                          keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``: distinct orders, late and on-time among them,
+    late share, and the mean score of all review rows of those orders.
+
+    ``pairs`` links orders to groups (``order_id`` plus ``keys``, repeats
+    allowed).  An order counts once per group however often it is linked;
+    orders missing from the order table are unclassified.  The pairs are
+    shuffled once on ``order_id``: de-duplication and the joins with the
+    order status and the per-order review summary all reuse that
+    partitioning, and the per-group totals are partially aggregated, so a
+    group holding a large share of the orders does not gather them in one
+    task.
     """
-    pairs = (
-        items.select("order_id", "seller_id")
-        .repartition("order_id")
-        .distinct()
-    )
+    distinct_pairs = pairs.select("order_id", *keys).repartition("order_id").distinct()
     status = order_delivery_status(orders)
     summary = review_summary(reviews).select("order_id", "n_scored", "sum_score")
-    joined = pairs.join(status, "order_id", "left").join(summary, "order_id", "left")
-    per_seller = joined.groupBy("seller_id").agg(
+    joined = distinct_pairs.join(status, "order_id", "left").join(summary, "order_id", "left")
+    per_group = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("nb_orders"),
         F.count(F.when(F.col("status") == LATE, 1)).alias("nb_late"),
         F.count(F.when(F.col("status") == ON_TIME, 1)).alias("nb_on_time"),
         F.sum("sum_score").alias("score_sum"),
         F.sum("n_scored").alias("scored"),
     )
-    return per_seller.select(
-        "seller_id",
+    return per_group.select(
+        *keys,
         F.col("nb_orders").cast("long"), F.col("nb_late").cast("long"),
         F.col("nb_on_time").cast("long"),
         pct_late_expr(F.col("nb_late"), F.col("nb_on_time")).alias("pct_late"),
         safe_divide(F.col("score_sum"), F.col("scored")).alias("avg_review"),
     )
+
+
+def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: distinct orders shipped, late and on-time among them, and
+    the mean score of all review rows of those orders (see
+    :func:`order_group_scorecard`)."""
+    return order_group_scorecard(items, orders, reviews, ["seller_id"])
+
+
+def category_delivery_scorecard(items: DataFrame, products: DataFrame, category_names: DataFrame,
+                                orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per product category: distinct orders with an item of it, late and
+    on-time among them, late share and mean review score of those orders,
+    with the category's English name.
+
+    Items without a product row or with no category form the NULL group.
+    The fixed translation table is joined to the per-category result, which
+    has one row per category.
+    """
+    from marketlens.operators.products import english_names
+
+    item_categories = items.select("order_id", "product_id").join(
+        products.select("product_id", "product_category_name"), "product_id", "left"
+    )
+    card = order_group_scorecard(item_categories, orders, reviews, ["product_category_name"])
+    named = card.join(english_names(category_names), "product_category_name", "left")
+    return named.select(
+        "product_category_name", "product_category_name_english",
+        "nb_orders", "nb_late", "nb_on_time", "pct_late", "avg_review",
+    )

@@ -12,10 +12,13 @@ def products_with_english_category(products: DataFrame, category_names: DataFram
     The translation table is a fixed list of categories that does not grow
     with the data, so it is broadcast to the product scan.
     """
-    # One name per category even if the table repeated a category.
-    names = category_names.groupBy("product_category_name").agg(
-        F.min("product_category_name_english").alias("product_category_name_english")
-    )
     return products.select("product_id", "product_category_name").join(
-        F.broadcast(names), "product_category_name", "left"
+        F.broadcast(english_names(category_names)), "product_category_name", "left"
     ).select("product_id", "product_category_name", "product_category_name_english")
+
+
+def english_names(category_names: DataFrame) -> DataFrame:
+    """One English name per Portuguese category, even if a category repeats."""
+    return category_names.groupBy("product_category_name").agg(
+        F.min("product_category_name_english").alias("product_category_name_english")
+    )

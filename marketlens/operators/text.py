@@ -84,15 +84,22 @@ def top_raw_tokens(reviews: DataFrame, k: int = 20) -> DataFrame:
     return top_words(raw_token_frequencies(reviews), k)
 
 
-def review_word_cloud(reviews: DataFrame, k: int = 50) -> DataFrame:
-    """Top ``k`` clean words weighted by frequency over the top frequency."""
-    top = top_words(review_word_frequencies(reviews), k)
+def word_cloud_weights(freq: DataFrame, k: int = 50) -> DataFrame:
+    """Top ``k`` words of a frequency table, each weighted by frequency over
+    the top frequency (1.0 for the most frequent word).  The weights are
+    computed on the ``k`` rows only."""
+    top = top_words(freq, k)
     return top.select(
         "word", "frequency",
         (F.col("frequency") / F.max("frequency").over(Window.partitionBy())).alias("weight"),
     )
 
 
+def review_word_cloud(reviews: DataFrame, k: int = 50) -> DataFrame:
+    """Top ``k`` clean review words with their word-cloud weights."""
+    return word_cloud_weights(review_word_frequencies(reviews), k)
+
+
 def top_words_by_score(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent clean words within each review score.
 

@@ -70,3 +70,12 @@ def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return d.seller_delivery_scorecard(
         inputs.items(spark, root), inputs.orders(spark, root), inputs.reviews(spark, root)
     )
+
+
+def category_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Late share and mean review of the orders of each product category."""
+    return d.category_delivery_scorecard(
+        inputs.items(spark, root), inputs.products(spark, root),
+        inputs.category_names(spark, root), inputs.orders(spark, root),
+        inputs.reviews(spark, root),
+    )
