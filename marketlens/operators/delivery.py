@@ -7,13 +7,14 @@ otherwise, and unclassified when either date is missing; ``order_status`` is
 not consulted.
 
 The aggregated figures never build the fact rows.  Reviews are reduced to
-counts and score sums per order and buyers to a row count per
-``customer_id``; both reductions combine map-side and leave their output
-hash-partitioned on the join key, so the plan shuffles the same tables as the
-plain join while joining one row per order.  Each order then carries integer
-weights equal to the number of fact rows it stands for, which gives the same
-counts and means as the row-level join while a key that holds a large share
-of the reviews collapses to one row before the shuffle.
+counts and score sums per order; the reduction combines map-side and leaves
+its output hash-partitioned on ``order_id``, so joining it to the orders adds
+no shuffle, and an order holding a large share of the reviews collapses to
+one row before the shuffle.  ``customer_id`` is the key of the buyer table,
+so an order has at most one buyer row and the buyer join changes no count:
+it is made only when a buyer column (the state) is needed.  Each order then
+carries integer weights equal to the number of fact rows it stands for,
+which gives the same counts and means as the row-level join.
 """
 
 from __future__ import annotations
@@ -92,10 +93,11 @@ def review_summary(reviews: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
 
 def weighted_orders(
     orders: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     reviews: DataFrame | None,
     buyer_by: Sequence[str] = (),
     summary: DataFrame | None = None,
+    unique_buyers: bool = True,
 ) -> DataFrame:
     """One row per order (and buyer attribute combination) with fact weights.
 
@@ -105,18 +107,30 @@ def weighted_orders(
     for), ``scored_rows`` (those with a score) and ``score_sum``.
     ``summary`` replaces ``reviews`` when the per-order review summary of
     :func:`review_summary` is already at hand (for example kept by a stream).
+
+    ``customer_id`` is the key of the buyer table, so each order has at most
+    one buyer row and the buyer join cannot change any count: with
+    ``unique_buyers`` it is made only to fetch ``buyer_by`` columns, and
+    skipped when none are asked for.  Pass ``unique_buyers=False`` for a
+    buyer table without that guarantee; orders are then weighted by their
+    number of buyer rows.
     """
     o = delivery_status(delivery_days(orders)).select(
         "order_id", "customer_id", "order_purchase_timestamp", "status",
         "day_delivered_carrier", "day_delivered_customer",
     )
-    buyers = o.join(buyer_rows(customers, buyer_by), "customer_id", "left")
+    if unique_buyers:
+        if buyer_by:
+            o = o.join(customers.select("customer_id", *buyer_by), "customer_id", "left")
+        n_buyer = F.lit(1).cast("long")
+    else:
+        o = o.join(buyer_rows(customers, buyer_by), "customer_id", "left")
+        n_buyer = F.coalesce(F.col("n_buyer_rows"), F.lit(1)).cast("long")
     if summary is None:
         summary = review_summary(reviews)
-    w = buyers.join(
+    w = o.join(
         summary.select("order_id", "n_review_rows", "n_scored", "sum_score"), "order_id", "left"
     )
-    n_buyer = F.coalesce(F.col("n_buyer_rows"), F.lit(1)).cast("long")
     return w.select(
         "order_id", "order_purchase_timestamp", "status",
         "day_delivered_carrier", "day_delivered_customer", *buyer_by,

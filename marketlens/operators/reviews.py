@@ -1,8 +1,11 @@
 """Monthly review trend by the month the satisfaction survey was sent.
 
 The fact rows with a score are orders times buyer rows times scored review
-rows.  Reviews are first reduced per (order, survey month) and buyers to a
-row count per ``customer_id``, then joined one row per order and month.
+rows.  ``customer_id`` is the key of the buyer table, so with that guarantee
+(the default) they are the scored reviews of known orders: one join on
+``order_id`` and a map-side combined aggregate per month.  Without it,
+buyers are reduced to a row count per ``customer_id`` and reviews per
+(order, survey month) before one join per order and month.
 """
 
 from __future__ import annotations
@@ -48,11 +51,35 @@ def _order_weights(orders: DataFrame, customers: DataFrame, with_status: bool) -
 
 
 def _monthly(orders, customers, reviews, with_status: bool,
-             months: DataFrame | None = None) -> DataFrame:
+             months: DataFrame | None = None, unique_buyers: bool = True) -> DataFrame:
     keys = ["year", "month"] + (["status"] if with_status else [])
+    if months is None and unique_buyers:
+        # Each order has at most one buyer row (customer_id is the buyer
+        # table's key), so the scored fact rows are the scored reviews of
+        # known orders: one join on order_id, then a map-side combined
+        # aggregate per month.
+        o = delivery_status(delivery_days(orders)) if with_status else orders
+        o = o.select("order_id", *(["status"] if with_status else []))
+        created = F.col("review_creation_date")
+        scored = reviews.where(F.col("review_score").isNotNull()).select(
+            "order_id", "review_score",
+            F.year(created).alias("year"), F.month(created).alias("month"),
+        )
+        how = "inner" if with_status else "left_semi"
+        joined = scored.join(o, "order_id", how)
+        return joined.groupBy(*keys).agg(
+            F.avg("review_score").alias("avg_review"),
+            F.count(F.lit(1)).cast("long").alias("nb_orders"),
+        )
     if months is None:
         months = _scored_review_months(reviews)
-    joined = _order_weights(orders, customers, with_status).join(
+    if unique_buyers:
+        o = delivery_status(delivery_days(orders)) if with_status else orders
+        weights = o.select("order_id", *(["status"] if with_status else []),
+                           F.lit(1).cast("long").alias("n_buyer"))
+    else:
+        weights = _order_weights(orders, customers, with_status)
+    joined = weights.join(
         months.select("order_id", "year", "month", "n_scored", "sum_score"), "order_id", "inner"
     )
     rows = F.col("n_buyer") * F.col("n_scored")
@@ -63,14 +90,15 @@ def _monthly(orders, customers, reviews, with_status: bool,
 
 
 def monthly_reviews(orders: DataFrame, customers: DataFrame, reviews: DataFrame | None,
-                    months: DataFrame | None = None) -> DataFrame:
+                    months: DataFrame | None = None, unique_buyers: bool = True) -> DataFrame:
     """Mean score and scored fact rows per survey month; NULL dates form one row.
 
     ``months`` replaces ``reviews`` when the summary of
     :func:`scored_review_months` is already at hand (for example kept by a
     stream).
     """
-    m = _monthly(orders, customers, reviews, with_status=False, months=months)
+    m = _monthly(orders, customers, reviews, with_status=False, months=months,
+                 unique_buyers=unique_buyers)
     label = month_label_of("year", "month")
     return m.select(
         F.col("year").cast("int"), F.col("month").cast("int"), label.alias("date"),

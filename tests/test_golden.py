@@ -119,3 +119,62 @@ def test_top_words_rank_ties_by_word(spark, root):
     got = rows(text.top_review_words(spark, root))
     assert got[:3] == [(1, "produto", 3), (2, "ótimo", 2), (3, "9", 1)]
     assert [r[0] for r in got] == list(range(1, 8))
+
+
+def _plain_panel(facts):
+    """The panel computed row by row over fact rows (brute force)."""
+    from pyspark.sql import functions as F
+
+    from marketlens.functions.numeric import round2
+    from marketlens.operators.delivery import delivery_days, delivery_status
+
+    s = delivery_status(delivery_days(facts))
+    late, on = F.col("status") == "late", F.col("status") == "on_time"
+    agg = s.agg(
+        F.count(F.when(late, 1)).alias("nl"), F.count(F.when(on, 1)).alias("no"),
+        F.avg(F.when(late, F.col("review_score"))).alias("rl"),
+        F.avg(F.when(on, F.col("review_score"))).alias("ro"),
+        F.avg(F.when(late, F.col("day_delivered_carrier"))).alias("dl"),
+        F.avg(F.when(on, F.col("day_delivered_carrier"))).alias("do"),
+    ).first()
+    return agg.nl, agg.no, agg.rl, agg.ro, agg.dl, agg.do
+
+
+def test_weighted_panel_with_repeated_buyer_rows(spark):
+    from marketlens.operators import delivery as d
+    from marketlens.operators.conform import conform_customers
+    from marketlens.operators.joins import order_facts
+
+    orders = golden.raw(spark, "market_orders")
+    reviews = golden.raw(spark, "order_reviews")
+    # A buyer table whose key repeats: c2 twice, c3 three times.
+    customers = conform_customers(golden.raw(spark, "order_customers"))
+    repeated = customers.unionAll(customers.where("customer_id in ('c2', 'c3')")).unionAll(
+        customers.where("customer_id = 'c3'"))
+    sums = d.delivery_sums(d.weighted_orders(orders, repeated, reviews, unique_buyers=False)).first()
+    nl, no, rl, ro, dl, do = _plain_panel(order_facts(orders, repeated, reviews))
+    assert (sums.nb_late, sums.nb_on_time) == (nl, no)
+    assert sums.score_sum_late / sums.scored_late == rl
+    assert sums.score_sum_on_time / sums.scored_on_time == ro
+    assert sums.carrier_sum_late / sums.carrier_rows_late == dl
+    assert sums.carrier_sum_on_time / sums.carrier_rows_on_time == do
+
+
+def test_monthly_with_repeated_buyer_rows(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators import reviews as r
+    from marketlens.operators.conform import conform_customers
+    from marketlens.operators.joins import order_facts
+
+    orders = golden.raw(spark, "market_orders")
+    reviews = golden.raw(spark, "order_reviews")
+    customers = conform_customers(golden.raw(spark, "order_customers"))
+    repeated = customers.unionAll(customers.where("customer_id = 'c2'"))
+    got = {(x.year, x.month): (x.avg_review, x.nb_orders)
+           for x in r.monthly_reviews(orders, repeated, reviews, unique_buyers=False).collect()}
+    facts = order_facts(orders, repeated, reviews).where("review_score is not null")
+    want = {(x.y, x.m): (x.a, x.n) for x in facts.groupBy(
+        F.year("review_creation_date").alias("y"), F.month("review_creation_date").alias("m")
+    ).agg(F.avg("review_score").alias("a"), F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
