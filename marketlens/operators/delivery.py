@@ -204,7 +204,7 @@ def delivery_scorecard(orders: DataFrame, customers: DataFrame, reviews: DataFra
     their relative change.  One row; empty input gives counts 0, rest NULL.
 
     The day mean is the time to the *carrier*, not to the buyer, and an order
-    with two reviews counts twice, as on the original panel.
+    with two reviews counts twice: the panel's figures are over fact rows.
     """
     w = weighted_orders(orders, customers, reviews, summary=summary)
     return scorecard_from_sums(delivery_sums(w))
