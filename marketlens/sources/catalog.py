@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,32 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def save_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Create or replace table ``name`` from ``df`` and return the table read back."""
+    """Create or replace table ``name`` from ``df`` and return the table read back.
+
+    If a run stopped while writing the table, its files sit at the table's
+    default location without a table over them, and Spark refuses to create
+    the table there.  The table is then written whole into a new folder of
+    the database and registered there; the partial files are never read.
+    """
+    spark = df.sparkSession
     target = qualified(name, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return df.sparkSession.table(target)
+    try:
+        df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    except PySparkException as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        df.write.mode("overwrite").format("parquet").option(
+            "path", _fresh_location(spark, name, database)
+        ).saveAsTable(target)
+    return spark.table(target)
+
+
+def _fresh_location(spark: SparkSession, name: str, database: str | None) -> str:
+    import uuid
+
+    db = database or spark.catalog.currentDatabase()
+    base = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:

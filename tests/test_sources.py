@@ -132,3 +132,16 @@ def test_run_sql_and_whole_table(spark, scratch):
     assert n == 3
     with pytest.raises(AnalysisException):
         catalog.run_sql(spark, "no_such_table", whole_table=True)
+
+
+def test_ingest_replaces_a_partial_copy(spark, scratch):
+    source = golden.write_tables(spark, os.path.join(scratch, "exports"))
+    location = os.path.join(scratch, "db")
+    catalog.ensure_database(spark, "ingest_crashed", location)
+    # Files of a load that stopped mid-write, with no table over them.
+    os.makedirs(os.path.join(location, "sellers", "_temporary", "0"))
+    with open(os.path.join(location, "sellers", "part-00000.parquet"), "w") as fh:
+        fh.write("not parquet")
+    report = dict(tuple(r) for r in catalog.ingest_tables(spark, source, "ingest_crashed").collect())
+    assert report["sellers"] == 5
+    assert spark.table("ingest_crashed.sellers").count() == 5
