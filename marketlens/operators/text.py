@@ -129,11 +129,21 @@ def late_review_top_words(orders: DataFrame, reviews: DataFrame, k: int = 20) ->
     return top_words(review_word_frequencies(late_reviews), k)
 
 
-def approx_top_words(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent clean words from one aggregation pass.
-
-    Word counts combine map-side, so each task ships one row per distinct
-    word it saw, and the top-k is taken over the merged counts.  The
-    frequencies reported are exact, which is within any error bound.
+def approx_top_words(reviews: DataFrame, k: int = 20,
+                     max_items_tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent clean words from one pass with a frequent-items sketch.
+
+    Each task summarizes its words in a sketch of at most
+    ``max_items_tracked`` counters and the sketches merge on one task, so
+    neither the vocabulary nor the tokens are shuffled.  A reported
+    frequency is off by at most a few times N / ``max_items_tracked`` for N
+    clean tokens (well under 0.1% of N at the default).
     """
-    return top_words(review_word_frequencies(reviews), k).select("word", "frequency")
+    tokens = clean_review_tokens(reviews)
+    sketch = tokens.agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top")
+    )
+    return sketch.select(F.explode("top").alias("t")).select(
+        F.col("t.item").cast("string").alias("word"),
+        F.col("t.count").cast("long").alias("frequency"),
+    )

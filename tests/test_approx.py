@@ -48,3 +48,14 @@ def test_delivery_day_quantiles_against_sorted_fact_rows(spark, data_root):
             assert v in days
             assert sum(d <= v for d in days) / len(days) >= q - 0.01
             assert sum(d < v for d in days) / len(days) <= q + 0.01
+
+
+def test_approx_top_words_at_larger_scale(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    freq = {r.word: r.frequency for r in text.review_word_frequencies(spark, root).collect()}
+    n = sum(freq.values())
+    f20 = sorted(freq.values(), reverse=True)[19]
+    got = {r.word: r.frequency for r in text.approx_top_words(spark, root).collect()}
+    assert len(got) == 20
+    assert all(abs(f - freq[w]) <= 0.001 * n for w, f in got.items())
+    assert all(w in got for w, f in freq.items() if f > f20 + 0.002 * n)
