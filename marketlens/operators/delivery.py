@@ -242,7 +242,8 @@ def review_score_by_delivery(orders, customers, reviews) -> DataFrame:
     s = delivery_sums(weighted_orders(orders, customers, reviews))
     return s.select(
         safe_divide(F.col("score_sum_late"), F.col("scored_late")).alias("avg_review_late"),
-        safe_divide(F.col("score_sum_on_time"), F.col("scored_on_time")).alias("avg_review_on_time"),
+        safe_divide(F.col("score_sum_on_time"), F.col("scored_on_time"))
+        .alias("avg_review_on_time"),
     )
 
 

@@ -48,6 +48,7 @@ def payment_mix_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("year").cast("int"), F.col("month").cast("int"), "payment_type",
         F.col("nb_orders").cast("long"), F.col("nb_payments").cast("long"),
         F.col("total_value").cast("double").alias("total_value"),
-        round2(safe_divide(F.col("total_value"), month_total) * F.lit(100.0)).alias("value_share_pct"),
+        round2(safe_divide(F.col("total_value"), month_total) * F.lit(100.0))
+        .alias("value_share_pct"),
         safe_divide(F.col("installments"), F.col("nb_payments")).alias("avg_installments"),
     )

@@ -20,7 +20,8 @@ from marketlens.operators.delivery import buyer_rows, delivery_days, delivery_st
 
 def review_month_labels(reviews: DataFrame) -> DataFrame:
     """Per review row: the ``Jan-2018`` label of its survey-sent date."""
-    return reviews.select("review_id", "order_id", month_label("review_creation_date").alias("label"))
+    label = month_label("review_creation_date").alias("label")
+    return reviews.select("review_id", "order_id", label)
 
 
 def scored_review_months(reviews: DataFrame) -> DataFrame:

@@ -11,4 +11,5 @@ from marketlens.sources.tables import read_raw
 
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders, payments, value and value share per purchase month and payment type."""
-    return p.payment_mix_by_month(read_raw(spark, root, "order_payments"), inputs.orders(spark, root))
+    payments = read_raw(spark, root, "order_payments")
+    return p.payment_mix_by_month(payments, inputs.orders(spark, root))

@@ -9,9 +9,13 @@ words).
 
 ``trigger`` defaults to ``availableNow``: process everything that has
 arrived, then stop (a scheduled run).  Pass ``{"processingTime": "1 minute"}``
-to keep a job running.  The ``run_*`` functions wait for a finite run and
-return the current result; the ``*_updates`` functions return the streaming
-DataFrame for callers that manage the query themselves.
+to keep a job running.  ``max_files`` caps the files read per micro-batch,
+so a large backlog is worked off in bounded batches rather than one.  Static
+tables joined to a stream (buyers, orders) are read as of the job's start.
+
+The ``run_*`` functions wait for a finite run and return the current result;
+the ``*_updates`` functions return the streaming DataFrame for callers that
+manage the query themselves.
 """
 
 from __future__ import annotations
@@ -48,14 +52,15 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def ingest(spark: SparkSession, source: str, table: str, target: str, checkpoint: str,
-           trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+           trigger: dict | None = None, wait: bool = True,
+           max_files: int | None = None) -> StreamingQuery:
     """Append arriving rows of ``table`` to the Parquet table at ``target``.
 
     The file sink records every committed micro-batch in the table's own
     metadata log, and readers of ``target`` see exactly the committed
     files, so each source row lands once per occurrence, repeats kept.
     """
-    stream = read_arriving(spark, source, table)
+    stream = read_arriving(spark, source, table, max_files_per_trigger=max_files)
     query = (
         stream.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -107,9 +112,10 @@ def customers_per_year_updates(orders: DataFrame, customers: DataFrame) -> DataF
 
 
 def run_customers_per_year(spark: SparkSession, orders_source: str, customers: DataFrame,
-                           target: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    updates = customers_per_year_updates(read_arriving(spark, orders_source, "market_orders"),
-                                         customers)
+                           target: str, checkpoint: str, trigger: dict | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    orders = read_arriving(spark, orders_source, "market_orders", max_files_per_trigger=max_files)
+    updates = customers_per_year_updates(orders, customers)
     _run_updates(updates, target, checkpoint, trigger, wait=True)
     return current_customers_per_year(spark, target)
 
@@ -133,8 +139,10 @@ def review_summary_updates(reviews: DataFrame) -> DataFrame:
 
 def run_delivery_scorecard(spark: SparkSession, reviews_source: str, orders: DataFrame,
                            customers: DataFrame, target: str, checkpoint: str,
-                           trigger: dict | None = None) -> DataFrame:
-    updates = review_summary_updates(read_arriving(spark, reviews_source, "order_reviews"))
+                           trigger: dict | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    reviews = read_arriving(spark, reviews_source, "order_reviews", max_files_per_trigger=max_files)
+    updates = review_summary_updates(reviews)
     _run_updates(updates, target, checkpoint, trigger, wait=True)
     return current_delivery_scorecard(spark, target, orders, customers)
 
@@ -164,15 +172,18 @@ def review_month_updates(reviews: DataFrame) -> DataFrame:
 
 def run_monthly_reviews(spark: SparkSession, reviews_source: str, orders: DataFrame,
                         customers: DataFrame, target: str, checkpoint: str,
-                        trigger: dict | None = None) -> DataFrame:
-    updates = review_month_updates(read_arriving(spark, reviews_source, "order_reviews"))
+                        trigger: dict | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    reviews = read_arriving(spark, reviews_source, "order_reviews", max_files_per_trigger=max_files)
+    updates = review_month_updates(reviews)
     _run_updates(updates, target, checkpoint, trigger, wait=True)
     return current_monthly_reviews(spark, target, orders, customers)
 
 
 def current_monthly_reviews(spark: SparkSession, target: str, orders: DataFrame,
                             customers: DataFrame) -> DataFrame:
-    months = latest(spark, target, ["order_id", "year", "month"], StructType.fromDDL(REVIEW_MONTHS))
+    keys = ["order_id", "year", "month"]
+    months = latest(spark, target, keys, StructType.fromDDL(REVIEW_MONTHS))
     return r.monthly_reviews(orders, customers, None, months=months)
 
 
@@ -189,8 +200,10 @@ def word_frequency_updates(reviews: DataFrame) -> DataFrame:
 
 
 def run_word_frequencies(spark: SparkSession, reviews_source: str, target: str,
-                         checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    updates = word_frequency_updates(read_arriving(spark, reviews_source, "order_reviews"))
+                         checkpoint: str, trigger: dict | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    reviews = read_arriving(spark, reviews_source, "order_reviews", max_files_per_trigger=max_files)
+    updates = word_frequency_updates(reviews)
     _run_updates(updates, target, checkpoint, trigger, wait=True)
     return current_word_frequencies(spark, target)
 
