@@ -36,9 +36,29 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(sql)
 
 
-def save_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+# Join key each table is bucketed on when ingested.  Order-level tables
+# share ``order_id`` so that joins and per-order aggregates between them need
+# no shuffle; buyers are bucketed on their key.  Geolocation is not bucketed:
+# one zip holds a large share of its points and would become one huge bucket.
+BUCKET_KEYS = {
+    "market_orders": "order_id",
+    "order_reviews": "order_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+    "order_customers": "customer_id",
+}
+
+
+def save_table(df: DataFrame, name: str, database: str | None = None,
+               bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
     """Create or replace table ``name`` from ``df`` and return the table read back.
 
+    With ``bucket_by`` and ``buckets`` the table is hash-bucketed (and
+    sorted) on that column with Spark's shuffle hash, so later joins and
+    aggregations on it between tables with the same bucket count skip the
+    shuffle.  The rows are first repartitioned on the column into
+    ``buckets`` partitions, so each bucket is written as one file.
+
     If a run stopped while writing the table, its files sit at the table's
     default location without a table over them, and Spark refuses to create
     the table there.  The table is then written whole into a new folder of
@@ -46,14 +66,21 @@ def save_table(df: DataFrame, name: str, database: str | None = None) -> DataFra
     """
     spark = df.sparkSession
     target = qualified(name, database)
+    if bucket_by and buckets:
+        df = df.repartition(buckets, bucket_by)
+
+    def writer():
+        w = df.write.mode("overwrite").format("parquet")
+        if bucket_by and buckets:
+            w = w.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        return w
+
     try:
-        df.write.mode("overwrite").format("parquet").saveAsTable(target)
+        writer().saveAsTable(target)
     except PySparkException as err:
         if "LOCATION_ALREADY_EXISTS" not in str(err):
             raise
-        df.write.mode("overwrite").format("parquet").option(
-            "path", _fresh_location(spark, name, database)
-        ).saveAsTable(target)
+        writer().option("path", _fresh_location(spark, name, database)).saveAsTable(target)
     return spark.table(target)
 
 
@@ -83,6 +110,7 @@ def ingest_tables(
     database: str,
     extra: Iterable[str] = (),
     reader: Callable[[SparkSession, str, str], DataFrame] = read_raw,
+    buckets: int | None = -1,
 ) -> DataFrame:
     """Load the five core tables, plus any of ``extra``, into ``database`` once.
 
@@ -91,12 +119,21 @@ def ingest_tables(
     already present is neither read nor rewritten, so a rerun after a stop
     loads only what is missing.  Returns ``table, n_rows`` for every table
     present afterwards.
+
+    Tables are bucketed on their join key (see ``BUCKET_KEYS``) into
+    ``buckets`` buckets; the default -1 takes the session's
+    ``spark.sql.shuffle.partitions``, so bucketed joins line up with the
+    session's shuffles, and None writes plain tables.
     """
+    if buckets == -1:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra = [t for t in extra if t in EXTRA_TABLES]
     wanted = list(CORE_TABLES) + [t for t in EXTRA_TABLES if t in extra]
     for table in wanted:
         if not table_exists(spark, table, database):
-            save_table(conform_raw(reader(spark, source, table), table), table, database)
+            df = conform_raw(reader(spark, source, table), table)
+            key = BUCKET_KEYS.get(table) if buckets else None
+            save_table(df, table, database, bucket_by=key, buckets=buckets)
     present = [t for t in CORE_TABLES + EXTRA_TABLES if table_exists(spark, t, database)]
     counts = [
         spark.table(qualified(t, database)).groupBy().count()

@@ -145,3 +145,32 @@ def test_ingest_replaces_a_partial_copy(spark, scratch):
     report = dict(tuple(r) for r in catalog.ingest_tables(spark, source, "ingest_crashed").collect())
     assert report["sellers"] == 5
     assert spark.table("ingest_crashed.sellers").count() == 5
+
+
+def test_ingested_order_tables_join_without_shuffle(spark, scratch):
+    from marketlens.operators.delivery import delivery_scorecard
+
+    source = golden.write_tables(spark, os.path.join(scratch, "exports"))
+    catalog.ensure_database(spark, "ingest_bucketed", os.path.join(scratch, "db"))
+    catalog.ingest_tables(spark, source, "ingest_bucketed", buckets=4).collect()
+    t = {n: spark.table(f"ingest_bucketed.{n}")
+         for n in ("market_orders", "order_customers", "order_reviews")}
+    # Tiny tables would be broadcast; rule that out to see the bucketed join.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        card = delivery_scorecard(t["market_orders"], t["order_customers"], t["order_reviews"])
+        rows = [tuple(r) for r in card.collect()]
+        plan = card._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows == [(2, 3, 40.0, 1.5, 4.5, 6.0, 2.0, -66.67, 200.0)]
+    assert "SortMergeJoin" in plan
+    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
+    assert exchanges and all("SinglePartition" in line for line in exchanges)
