@@ -111,6 +111,7 @@ def ingest_tables(
     extra: Iterable[str] = (),
     reader: Callable[[SparkSession, str, str], DataFrame] = read_raw,
     buckets: int | None = -1,
+    parallel: int = 4,
 ) -> DataFrame:
     """Load the five core tables, plus any of ``extra``, into ``database`` once.
 
@@ -123,17 +124,21 @@ def ingest_tables(
     Tables are bucketed on their join key (see ``BUCKET_KEYS``) into
     ``buckets`` buckets; the default -1 takes the session's
     ``spark.sql.shuffle.partitions``, so bucketed joins line up with the
-    session's shuffles, and None writes plain tables.
+    session's shuffles, and None writes plain tables.  Missing tables are
+    loaded as concurrent Spark jobs, up to ``parallel`` at a time.
     """
     if buckets == -1:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra = [t for t in extra if t in EXTRA_TABLES]
     wanted = list(CORE_TABLES) + [t for t in EXTRA_TABLES if t in extra]
-    for table in wanted:
-        if not table_exists(spark, table, database):
-            df = conform_raw(reader(spark, source, table), table)
-            key = BUCKET_KEYS.get(table) if buckets else None
-            save_table(df, table, database, bucket_by=key, buckets=buckets)
+
+    def load(table: str) -> None:
+        df = conform_raw(reader(spark, source, table), table)
+        key = BUCKET_KEYS.get(table) if buckets else None
+        save_table(df, table, database, bucket_by=key, buckets=buckets)
+
+    missing = [t for t in wanted if not table_exists(spark, t, database)]
+    run_concurrently([lambda t=t: load(t) for t in missing], parallel)
     present = [t for t in CORE_TABLES + EXTRA_TABLES if table_exists(spark, t, database)]
     counts = [
         spark.table(qualified(t, database)).groupBy().count()
@@ -146,6 +151,25 @@ def ingest_tables(
     return out
 
 
+def run_concurrently(tasks: list[Callable[[], object]], parallel: int = 4) -> None:
+    """Run independent Spark actions from up to ``parallel`` driver threads.
+
+    Spark schedules jobs submitted from several threads of one session side
+    by side, so small writes overlap instead of queueing.  The first error
+    is raised once all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallel <= 1 or len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    for future in futures:
+        future.result()
+
+
 def run_sql(spark: SparkSession, query: str, whole_table: bool = False) -> DataFrame:
     """Run ``query`` over the loaded tables, or scan table ``query`` whole."""
     return spark.table(query) if whole_table else spark.sql(query)
