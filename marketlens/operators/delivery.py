@@ -309,13 +309,13 @@ def order_group_scorecard(pairs: DataFrame, orders: DataFrame, reviews: DataFram
     ``pairs`` links orders to groups (``order_id`` plus ``keys``, repeats
     allowed).  An order counts once per group however often it is linked;
     orders missing from the order table are unclassified.  The pairs are
-    shuffled once on ``order_id``: de-duplication and the joins with the
-    order status and the per-order review summary all reuse that
-    partitioning, and the per-group totals are partially aggregated, so a
-    group holding a large share of the orders does not gather them in one
-    task.
+    de-duplicated with a map-side combine first, so an order with a very
+    large number of items shrinks to its few (order, group) pairs before
+    any shuffle; on tables bucketed by ``order_id`` no shuffle is needed
+    at all.  The per-group totals are partially aggregated too, so a group
+    holding a large share of the orders does not gather them in one task.
     """
-    distinct_pairs = pairs.select("order_id", *keys).repartition("order_id").distinct()
+    distinct_pairs = pairs.select("order_id", *keys).distinct()
     status = order_delivery_status(orders)
     summary = review_summary(reviews).select("order_id", "n_scored", "sum_score")
     joined = distinct_pairs.join(status, "order_id", "left").join(summary, "order_id", "left")
