@@ -363,3 +363,38 @@ def category_delivery_scorecard(items: DataFrame, products: DataFrame, category_
         "product_category_name", "product_category_name_english",
         "nb_orders", "nb_late", "nb_on_time", "pct_late", "avg_review",
     )
+
+
+def delivery_lanes(items: DataFrame, sellers: DataFrame, orders: DataFrame,
+                   customers: DataFrame) -> DataFrame:
+    """Per (seller state, buyer state) lane: orders, late and on-time among
+    them, late share and mean calendar days to delivery.
+
+    An order travels every lane from the state of one of its sellers to its
+    buyer's state and counts once per lane however many items it holds.
+    Unknown sellers, orders or buyers give NULL states, which form lanes of
+    their own.  (order, seller state) pairs are de-duplicated map-side
+    before the order join; the buyer join is 1:1 on the buyer key.
+    """
+    seller_states = items.select("order_id", "seller_id").join(
+        sellers.select("seller_id", "seller_state"), "seller_id", "left"
+    ).select("order_id", "seller_state").distinct()
+    o = delivery_status(delivery_days(orders)).select(
+        "order_id", "customer_id", "status", "day_delivered_customer"
+    )
+    lanes = seller_states.join(o, "order_id", "left").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "left"
+    )
+    per_lane = lanes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("nb_orders"),
+        F.count(F.when(F.col("status") == LATE, 1)).alias("nb_late"),
+        F.count(F.when(F.col("status") == ON_TIME, 1)).alias("nb_on_time"),
+        F.avg("day_delivered_customer").alias("avg_delivery_days"),
+    )
+    return per_lane.select(
+        "seller_state", "customer_state",
+        F.col("nb_orders").cast("long"), F.col("nb_late").cast("long"),
+        F.col("nb_on_time").cast("long"),
+        pct_late_expr(F.col("nb_late"), F.col("nb_on_time")).alias("pct_late"),
+        "avg_delivery_days",
+    )

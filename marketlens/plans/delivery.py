@@ -79,3 +79,11 @@ def category_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
         inputs.category_names(spark, root), inputs.orders(spark, root),
         inputs.reviews(spark, root),
     )
+
+
+def delivery_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Late share and delivery days per seller-state to buyer-state lane."""
+    return d.delivery_lanes(
+        inputs.items(spark, root), inputs.sellers(spark, root),
+        inputs.orders(spark, root), inputs.customers(spark, root),
+    )
