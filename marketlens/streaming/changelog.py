@@ -2,11 +2,17 @@
 
 A stateful streaming aggregation in update mode emits, each micro-batch,
 the new value of every key that changed.  :func:`append_changes` appends
-those rows, tagged with the batch id, to a Parquet folder; :func:`latest`
-reads the folder back as the current value of every key.  A micro-batch
-that is replayed after a failure writes the same rows under the same batch
-id again, and reading keeps one of them, so the log is exactly-once
-without a transactional table format.
+those rows, tagged with the batch id, under ``<log>/changes`` partitioned by
+batch id; :func:`latest` reads the log back as the current value of every
+key.  A micro-batch that is replayed after a failure writes the same rows
+under the same batch id again, and reading keeps one of them, so the log is
+exactly-once without a transactional table format.
+
+The log grows with every update.  :func:`compact` writes the current value
+of every key as a snapshot under ``<log>/snapshots``; reads then start from
+the newest snapshot and scan only the change partitions written after it
+(partition pruning on the batch id).  Nothing is deleted: superseded
+partitions can be removed by the storage's own retention.
 """
 
 from __future__ import annotations
@@ -21,31 +27,74 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch_id"
 
 
-def append_changes(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch to ``target``."""
+def _changes(log: str) -> str:
+    return f"{log.rstrip('/')}/changes"
+
+
+def _snapshots(log: str) -> str:
+    return f"{log.rstrip('/')}/snapshots"
+
+
+def append_changes(log: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch to ``log``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode(
             "append"
-        ).parquet(target)
+        ).partitionBy(BATCH_COLUMN).parquet(_changes(log))
 
     return write
 
 
-def latest(spark: SparkSession, target: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Current value of every key in the log at ``target`` (``schema`` without batch id).
-
-    Each key keeps the values of its highest batch id; an empty or missing
-    log gives no rows.
-    """
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     logged = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     try:
-        log = spark.read.schema(logged).parquet(target)
+        return spark.read.schema(logged).parquet(path)
     except AnalysisException:
-        log = spark.createDataFrame([], logged)
+        return spark.createDataFrame([], logged)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
-        return log.select(*keys).distinct()
-    newest = log.groupBy(*keys).agg(
+        return rows.select(*keys).distinct()
+    newest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     )
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _latest_rows(spark: SparkSession, log: str, schema: StructType) -> tuple[DataFrame, int | None]:
+    snapshots = _read(spark, _snapshots(log), schema)
+    last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+    changes = _read(spark, _changes(log), schema)
+    if last is None:
+        return changes, None
+    newest_snapshot = snapshots.where(F.col(BATCH_COLUMN) == last)
+    return newest_snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > last)), last
+
+
+def latest(spark: SparkSession, log: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Current value of every key in ``log`` (``schema`` without batch id).
+
+    Each key keeps the values of its highest batch id; an empty or missing
+    log gives no rows.
+    """
+    rows, _ = _latest_rows(spark, log, schema)
+    return _newest(rows, keys, schema)
+
+
+def compact(spark: SparkSession, log: str, keys: Sequence[str], schema: StructType) -> int | None:
+    """Write the current value of every key as a snapshot; return its batch id.
+
+    The snapshot is tagged with the highest batch id it covers.  Nothing is
+    written when the newest snapshot is already current, and a snapshot is
+    only ever appended: a run that stopped midway left no committed files,
+    and a repeated snapshot holds the same rows, which reads de-duplicate.
+    """
+    rows, snapshot_batch = _latest_rows(spark, log, schema)
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None or last == snapshot_batch:
+        return last
+    current = _newest(rows, keys, schema).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
+    current.write.mode("append").partitionBy(BATCH_COLUMN).parquet(_snapshots(log))
+    return last

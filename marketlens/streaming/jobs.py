@@ -29,7 +29,7 @@ from marketlens.operators import delivery as d
 from marketlens.operators import reviews as r
 from marketlens.operators.text import clean_review_tokens
 from marketlens.schemas import raw_schema
-from marketlens.streaming.changelog import append_changes, latest
+from marketlens.streaming.changelog import append_changes, compact, latest
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -210,3 +210,19 @@ def run_word_frequencies(spark: SparkSession, reviews_source: str, target: str,
 
 def current_word_frequencies(spark: SparkSession, target: str) -> DataFrame:
     return latest(spark, target, ["word"], StructType.fromDDL(WORD_FREQUENCIES))
+
+
+def compact_log(spark: SparkSession, log: str, kind: str) -> int | None:
+    """Snapshot the change log of a running job so later reads stay short.
+
+    ``kind`` names the job's result: ``customers_per_year``,
+    ``delivery_scorecard``, ``monthly_reviews`` or ``word_frequencies``.
+    """
+    keys, ddl = {
+        "customers_per_year": (["year"], CUSTOMERS_PER_YEAR),
+        "delivery_scorecard": (["order_id"], REVIEW_SUMMARY),
+        "monthly_reviews": (["order_id", "year", "month"], REVIEW_MONTHS),
+        "word_frequencies": (["word"], WORD_FREQUENCIES),
+    }[kind]
+    return compact(spark, log, keys, StructType.fromDDL(ddl))
+

@@ -75,3 +75,17 @@ def test_streaming_customers_per_year_counts_late_orders_in_their_year(spark, sc
     arrive(orders.where("order_purchase_timestamp < '2018-01-01'"), src, "b")
     got = jobs.run_customers_per_year(spark, source_glob(src), customers, target, ck)
     assert rows(got) == rows(c.customers_per_year(orders, customers))
+
+
+def test_compacted_log_reads_the_same(spark, scratch, tables):
+    reviews = tables["order_reviews"]
+    src, log, ck = (os.path.join(scratch, p) for p in ("src", "log", "ck"))
+    arrive(reviews.where("review_id <= 'r2'"), src, "a")
+    jobs.run_word_frequencies(spark, source_glob(src), log, ck)
+    arrive(reviews.where("review_id > 'r2' and review_id <= 'r4'"), src, "b")
+    jobs.run_word_frequencies(spark, source_glob(src), log, ck)
+    assert jobs.compact_log(spark, log, "word_frequencies") is not None
+    assert jobs.compact_log(spark, log, "word_frequencies") is not None  # again: same snapshot
+    arrive(reviews.where("review_id > 'r4'"), src, "c")
+    got = jobs.run_word_frequencies(spark, source_glob(src), log, ck)
+    assert rows(got) == rows(t.review_word_frequencies(reviews))
