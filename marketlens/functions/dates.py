@@ -37,6 +37,33 @@ def parse_time(text: Column | str, to: str = "timestamp_ntz") -> Column:
     return strict_cast(c, str(text) if isinstance(text, str) else "value", dtype)
 
 
+def in_years(ts: Column | str, years) -> Column:
+    """``ts`` falls in one of ``years``, as timestamp ranges.
+
+    Equivalent to ``year(ts) IN years`` but stated on the column itself, so
+    the scan can push it down and skip row groups (or partitions) by their
+    min/max statistics.  Consecutive years merge into one range.
+    """
+    import datetime as dt
+    from functools import reduce
+
+    c = _col(ts)
+    ranges = []
+    for y in sorted(set(int(y) for y in years)):
+        if ranges and ranges[-1][1] == y:
+            ranges[-1][1] = y + 1
+        else:
+            ranges.append([y, y + 1])
+    if not ranges:
+        return F.lit(False)
+    conds = [
+        (c >= F.lit(dt.datetime(lo, 1, 1)).cast("timestamp_ntz"))
+        & (c < F.lit(dt.datetime(hi, 1, 1)).cast("timestamp_ntz"))
+        for lo, hi in ranges
+    ]
+    return reduce(lambda a, b: a | b, conds)
+
+
 def calendar_year(ts: Column | str) -> Column:
     return F.year(_col(ts))
 

@@ -61,3 +61,29 @@ def test_results_do_not_depend_on_partitioning(spark, root):
     markers = {x.city: (x.nb_seller, round(x.lat, 9)) for x in g.seller_city_centroids(s, pts).collect()}
     again = g.seller_city_centroids(s.repartition(5), pts.repartition(11)).collect()
     assert {x.city: (x.nb_seller, round(x.lat, 9)) for x in again} == markers
+
+
+def test_panel_year_filter_reaches_the_scan(spark, root):
+    from marketlens.plans import customers
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        p = plan(customers.customer_count_panel(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in p.split("\n") if "market_orders.parquet" in line][0]
+    pushed = scan[scan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(order_purchase_timestamp" in pushed
+    assert "LessThan(order_purchase_timestamp" in pushed
+
+
+def test_in_years_merges_consecutive_years(spark):
+    import datetime as dt
+
+    from marketlens.functions.dates import in_years
+
+    df = spark.createDataFrame(
+        [(dt.datetime(y, m, 1),) for y in (2015, 2016, 2017, 2018, 2020) for m in (1, 12)],
+        "t timestamp_ntz")
+    got = sorted({r.t.year for r in df.where(in_years("t", [2018, 2016, 2017, 2020])).collect()})
+    assert got == [2016, 2017, 2018, 2020]
