@@ -73,3 +73,17 @@ def test_month_label_ignores_session_zone(spark):
 def test_marker_label(spark):
     df = spark.createDataFrame([("osasco",), (None,)], "c string")
     assert [r[0] for r in df.select(marker_label("c")).collect()] == ["City : osasco", None]
+
+
+def test_parse_time_and_its_failure(spark):
+    import pytest
+
+    from marketlens.functions.dates import parse_time
+
+    df = spark.createDataFrame([("2018-01-02 03:04:05",), (None,)], "s string")
+    got = [r[0] for r in df.select(parse_time("s")).collect()]
+    assert got == [dt.datetime(2018, 1, 2, 3, 4, 5), None]
+    assert df.select(parse_time("s", to="date")).first()[0] == dt.date(2018, 1, 2)
+    bad = spark.createDataFrame([("2018-13-45 99:00:00",)], "s string")
+    with pytest.raises(Exception, match="does not parse"):
+        bad.select(parse_time("s")).collect()
