@@ -67,3 +67,25 @@ def to_schema(text: DataFrame, table: str, null_markers=NULL_MARKERS) -> DataFra
 def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read CSV exports of ``table`` into its fixed schema."""
     return to_schema(drop_index_columns(read_csv_text(spark, path, multi_line)), table)
+
+
+def csv_exports(pattern: str = "{table}.csv", zipped: dict[str, str] | None = None,
+                multi_line: bool = True):
+    """A table reader for :func:`marketlens.sources.catalog.ingest_tables`
+    over CSV exports.
+
+    ``pattern`` names each table's files under the export folder (a file, a
+    folder or a glob; ``{table}`` is replaced).  Tables listed in ``zipped``
+    are read from the ZIP archives its pattern names instead.
+    """
+    zipped = dict(zipped or {})
+
+    def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+        base = root.rstrip("/")
+        if table in zipped:
+            from marketlens.sources.zipped import read_zipped_csv
+
+            return read_zipped_csv(spark, f"{base}/{zipped[table].format(table=table)}", table)
+        return read_csv(spark, f"{base}/{pattern.format(table=table)}", table, multi_line)
+
+    return read

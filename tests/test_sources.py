@@ -174,3 +174,31 @@ def test_ingested_order_tables_join_without_shuffle(spark, scratch):
     assert "SortMergeJoin" in plan
     exchanges = [line for line in plan.split("\n") if "Exchange" in line]
     assert exchanges and all("SinglePartition" in line for line in exchanges)
+
+
+def test_ingest_from_csv_and_zip_exports(spark, scratch):
+    from marketlens.sources.csv import csv_exports
+
+    exports = os.path.join(scratch, "csv")
+    for table in ("market_orders", "order_customers", "order_reviews", "sellers"):
+        from pyspark.sql import functions as F
+        (golden.raw(spark, table).select(F.monotonically_increasing_id().alias(""), "*")
+         .coalesce(1).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+         .csv(os.path.join(exports, f"{table}_dataset")))
+    header = ",geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state\n"
+    lines = "".join(f"{i},{z:05d},{'' if la is None else la},{'' if lo is None else lo},{c},{s}\n"
+                    for i, (z, la, lo, c, s) in enumerate(golden.GEOLOCATION))
+    os.makedirs(os.path.join(exports, "geo"))
+    _write_archive(os.path.join(exports, "geo", "geolocation.zip"), {"geolocation.csv": header + lines})
+    catalog.ensure_database(spark, "ingest_csv", os.path.join(scratch, "db"))
+    reader = csv_exports("{table}_dataset", zipped={"geolocation": "geo"})
+    report = dict(tuple(r) for r in catalog.ingest_tables(
+        spark, exports, "ingest_csv", reader=reader).collect())
+    assert report == {"market_orders": 5, "order_customers": 4, "order_reviews": 6,
+                      "sellers": 5, "geolocation": 5}
+    loaded = Counter(tuple(r) for r in spark.table("ingest_csv.order_reviews").collect())
+    assert loaded == Counter(tuple(r) for r in golden.raw(spark, "order_reviews").collect())
+    cities = {r.geolocation_city for r in spark.table("ingest_csv.geolocation").collect()}
+    assert cities == {"sao paulo", "osasco", "santos"}
