@@ -35,11 +35,18 @@ def _col(c: Column | str) -> Column:
 def stop_words(language: str = STOP_WORDS_LANGUAGE) -> list[str]:
     """Spark ML's default stop list for ``language``.
 
-    Needs an active Spark session; the list ships with Spark ML.
+    Asked from the JVM when a classic Spark session is active; otherwise
+    (for example over Spark Connect) read from the same Spark ML jar.
     """
-    from pyspark.ml.feature import StopWordsRemover
-
-    return list(StopWordsRemover.loadDefaultStopWords(language))
+    try:
+        from pyspark.ml.feature import StopWordsRemover
+
+        return list(StopWordsRemover.loadDefaultStopWords(language))
+    except Exception:
+        words = stop_words_offline(language)
+        if not words:
+            raise
+        return words
 
 
 def stop_words_offline(language: str = STOP_WORDS_LANGUAGE) -> list[str]:
