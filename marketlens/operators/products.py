@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def products_with_english_category(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Each product with its category's English name (NULL without a translation).
 
-    The translation table is a fixed list of categories that does not grow
-    with the data, so it is broadcast to the product scan.
+    The translation table is a short fixed list, so Spark's size check
+    broadcasts it to the product scan; a larger table would be joined by
+    sort-merge instead.
     """
     return products.select("product_id", "product_category_name").join(
-        F.broadcast(english_names(category_names)), "product_category_name", "left"
+        english_names(category_names), "product_category_name", "left"
     ).select("product_id", "product_category_name", "product_category_name_english")
 
 
