@@ -128,3 +128,36 @@ def monthly_reviews_by_delivery_status(orders, customers, reviews) -> DataFrame:
     m = _monthly(orders, customers, reviews, with_status=True)
     return m.select(F.col("year").cast("int"), F.col("month").cast("int"),
                     "status", "avg_review", "nb_orders")
+
+
+def review_answer_delay(reviews: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How long buyers take to answer the survey, per survey month and score.
+
+    Over review rows with both a survey-sent date and an answer time
+    (repeats kept): ``nb_reviews``, ``avg_answer_days`` (mean calendar days
+    from sending to answering) and ``pct_over_30_days`` (share answered more
+    than ``late_after_days`` days after sending, in percent, rounded
+    half-even to two decimals).  One map-side combined aggregation.
+    """
+    from marketlens.functions.dates import days_between
+    from marketlens.functions.numeric import round2
+
+    answered = reviews.where(
+        F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    ).select(
+        F.year("review_creation_date").alias("year"),
+        F.month("review_creation_date").alias("month"),
+        "review_score",
+        days_between("review_creation_date", "review_answer_timestamp").alias("days"),
+    )
+    per_group = answered.groupBy("year", "month", "review_score").agg(
+        F.count(F.lit(1)).alias("nb_reviews"),
+        F.avg("days").alias("avg_answer_days"),
+        F.count(F.when(F.col("days") > late_after_days, 1)).alias("n_late"),
+    )
+    return per_group.select(
+        F.col("year").cast("int"), F.col("month").cast("int"), "review_score",
+        F.col("nb_reviews").cast("long"), "avg_answer_days",
+        round2(safe_divide(F.col("n_late"), F.col("nb_reviews")) * F.lit(100.0))
+        .alias("pct_over_30_days"),
+    )

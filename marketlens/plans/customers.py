@@ -43,3 +43,8 @@ def monthly_reviews_by_delivery_status(spark: SparkSession, root: str) -> DataFr
 
 def review_month_labels(spark: SparkSession, root: str) -> DataFrame:
     return r.review_month_labels(inputs.reviews(spark, root))
+
+
+def review_answer_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Days from survey sent to answer, per survey month and review score."""
+    return r.review_answer_delay(inputs.reviews(spark, root))
