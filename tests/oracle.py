@@ -14,11 +14,6 @@ TABLES = (
 )
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale, from TEST_DATA_DIR (required, no default)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
