@@ -119,18 +119,20 @@ def weighted_orders(
         "order_id", "customer_id", "order_purchase_timestamp", "status",
         "day_delivered_carrier", "day_delivered_customer",
     )
-    if unique_buyers:
-        if buyer_by:
-            o = o.join(customers.select("customer_id", *buyer_by), "customer_id", "left")
-        n_buyer = F.lit(1).cast("long")
-    else:
-        o = o.join(buyer_rows(customers, buyer_by), "customer_id", "left")
-        n_buyer = F.coalesce(F.col("n_buyer_rows"), F.lit(1)).cast("long")
+    # Reviews join first, on order_id: on tables bucketed by order_id that
+    # join needs no shuffle, and only the buyer join below moves the orders.
     if summary is None:
         summary = review_summary(reviews)
     w = o.join(
         summary.select("order_id", "n_review_rows", "n_scored", "sum_score"), "order_id", "left"
     )
+    if unique_buyers:
+        if buyer_by:
+            w = w.join(customers.select("customer_id", *buyer_by), "customer_id", "left")
+        n_buyer = F.lit(1).cast("long")
+    else:
+        w = w.join(buyer_rows(customers, buyer_by), "customer_id", "left")
+        n_buyer = F.coalesce(F.col("n_buyer_rows"), F.lit(1)).cast("long")
     return w.select(
         "order_id", "order_purchase_timestamp", "status",
         "day_delivered_carrier", "day_delivered_customer", *buyer_by,
