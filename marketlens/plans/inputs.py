@@ -48,3 +48,19 @@ def category_names(spark: SparkSession, root: str) -> DataFrame:
 def facts_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders, conformed buyers and reviews: the inputs of every fact figure."""
     return orders(spark, root), customers(spark, root), reviews(spark, root)
+
+
+def from_catalog(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The tables :func:`marketlens.sources.catalog.ingest_tables` loaded into
+    ``database``, by name.
+
+    They are already conformed (zip key renamed, geolocation city folded)
+    and bucketed on their join keys, so the operators can take them as they
+    are and join orders, reviews, items and payments without a shuffle.
+    """
+    from marketlens.sources.catalog import qualified
+
+    tables = {}
+    for table in spark.catalog.listTables(database):
+        tables[table.name] = spark.table(qualified(table.name, database))
+    return tables

@@ -202,3 +202,16 @@ def test_ingest_from_csv_and_zip_exports(spark, scratch):
     assert loaded == Counter(tuple(r) for r in golden.raw(spark, "order_reviews").collect())
     cities = {r.geolocation_city for r in spark.table("ingest_csv.geolocation").collect()}
     assert cities == {"sao paulo", "osasco", "santos"}
+
+
+def test_from_catalog_gives_the_ingested_tables(spark, scratch):
+    from marketlens.operators.delivery import delivery_scorecard
+    from marketlens.plans.inputs import from_catalog
+
+    source = golden.write_tables(spark, os.path.join(scratch, "exports"))
+    catalog.ensure_database(spark, "from_catalog_test", os.path.join(scratch, "db"))
+    catalog.ingest_tables(spark, source, "from_catalog_test").collect()
+    t = from_catalog(spark, "from_catalog_test")
+    assert set(t) == {"market_orders", "order_customers", "order_reviews", "sellers", "geolocation"}
+    card = delivery_scorecard(t["market_orders"], t["order_customers"], t["order_reviews"])
+    assert [tuple(r) for r in card.collect()] == [(2, 3, 40.0, 1.5, 4.5, 6.0, 2.0, -66.67, 200.0)]
