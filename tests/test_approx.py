@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import customers, delivery, text
 from marketlens.plans.inputs import facts_inputs
 
 
-def test_approx_customers_per_year_within_two_percent(spark, data_root):
-    root = os.path.join(data_root, "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_approx_customers_per_year_within_two_percent(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
     exact = {r.year: r.nb_customers for r in customers.customers_per_year(spark, root).collect()}
     approx = {r.year: r.nb_customers
               for r in customers.approx_customers_per_year(spark, root).collect()}
@@ -33,11 +35,12 @@ def test_approx_top_words_within_bounds(spark, data_root):
     assert all(freq[w] >= f20 - 0.002 * n for w in got)
 
 
-def test_delivery_day_quantiles_against_sorted_fact_rows(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_day_quantiles_against_sorted_fact_rows(spark, data_root, scale):
     from marketlens.operators.delivery import delivery_days, delivery_status
     from marketlens.operators.joins import order_facts
 
-    root = os.path.join(data_root, "sf0.01")
+    root = os.path.join(data_root, scale)
     facts = delivery_status(delivery_days(order_facts(*facts_inputs(spark, root))))
     got = {r.status: r for r in delivery.approx_delivery_day_quantiles(spark, root).collect()}
     for status in ("late", "on_time"):
