@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 ARCHIVE_RECORDS = 1_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def payload_digest(payload: Column) -> Column:
-    """Base32 SHA-1 of a binary payload: 32 groups of five bits."""
-    bits = F.array_join(F.transform(F.split(F.sha1(payload), ""), lambda h: F.lpad(F.conv(h, 16, 2), 4, "0")), "")
-    fives = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda k: F.conv(F.substring(bits, k * 5 + 1, F.lit(5)), 2, 10).cast("int"))
-    return F.array_join(F.transform(fives, lambda v: F.substring(F.lit(_BASE32), v + 1, F.lit(1))), "")
+    """Base32 SHA-1 of a binary payload, from base 16 by way of base 32 in plain digits."""
+
+    def digits(sha1: Column) -> Column:
+        parts = (F.conv(F.substring(sha1, k, 5), 16, 32) for k in range(1, 40, 5))
+        return F.concat(*(F.lpad(part, 4, "0") for part in parts))
+
+    once = F.transform(F.array(F.sha1(payload)), digits)[0]
+    return F.translate(once, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
