@@ -1,8 +1,8 @@
 """Near copies: documents whose sets of word n-grams overlap by a given share.
 
-The join is exact. Two sets can only link if they share one of their rarest n-grams,
-so an index of those brings possible partners into groups, and every other set is
-left alone. A group is joined in one task, or in pairs of parts if it is large:
+The join is exact. Sets that link share so many n-grams that some of them are among
+a fixed part of each set, and one is among the rarest of that part. An index of those
+brings possible partners into groups, and every other set is left alone. A group is joined in one task, or in pairs of parts if it is large:
 
 - Sets are numbered by size, so that the lists of an n-gram's sets are in order of
   size, and the part with sets that are too small is skipped at once.
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
@@ -126,21 +126,27 @@ def _first_of_each(names: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return np.sort(new[~np.isin(names[new], seen)])
 
 
+def _needed(size: np.ndarray | Column) -> np.ndarray | Column:
+    """Least number of n-grams that a set of ``size`` shares with a partner."""
+    return (size * PERCENT + 99) / 100 if isinstance(size, Column) else (size * PERCENT + 99) // 100
+
+
 def _index(documents: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Under each n-gram, the sets that have it among their rarest: ngram, share, name.
+    """Part of each set's n-grams: ngram, share, count, name, size.
 
-    A set of n has to share at least PERCENT of its n-grams with a partner, so
-    one of the rarest n - that + 1 is shared too. ``frequent`` are n-grams in
-    order, and ``counts`` how many sets have them about. Their lists are dealt
-    out in shares of about LISTED_SETS.
+    n-grams are taken in one order for all sets, the ``frequent`` ones last.
+    Of its first n - needed + k, a set of n shares at least k with any partner
+    (or fewer, if the partner's k is less); here k is a tenth of n. ``counts``
+    has how many sets have a frequent n-gram about; their lists are dealt out in
+    shares of about LISTED_SETS.
     """
     by_count = np.argsort(counts, kind="stable")
     rank = np.empty(len(counts), np.int64)
     rank[by_count] = np.arange(1, len(counts) + 1)
-    shared = documents.sparkSession.sparkContext.broadcast((frequent, rank, counts // LISTED_SETS + 1))
+    shared = documents.sparkSession.sparkContext.broadcast((frequent, rank, counts))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, rank, shares = shared.value
+        frequent, rank, counts = shared.value
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -156,25 +162,35 @@ def _index(documents: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> Da
                 place = of * (len(frequent) + 1)
                 place[often] += rank[at[often]]
                 order = np.argsort(place, kind="stable")
-                rarest = sizes[new] - (sizes[new] * PERCENT + 99) // 100 + 1
+                taken = np.minimum(sizes[new] - _needed(sizes[new]) + sizes[new] // 10 + 1, sizes[new])
                 first = np.cumsum(sizes[new]) - sizes[new]
-                kept = order[ranges(first, rarest)]
+                kept = order[ranges(first, taken)]
                 name = names[new][of[kept]]
-                share = np.zeros(len(kept), np.int32)
+                count, share = np.zeros(len(kept), np.int64), np.zeros(len(kept), np.int32)
                 hot = np.flatnonzero(often[kept])
-                n = shares[at[kept[hot]]]
-                share[hot] = np.where(n > 1, 1 + name[hot] % n, 0)
-                yield pa.RecordBatch.from_arrays([pa.array(values[kept].view(np.int64)), pa.array(share), pa.array(name)], ["ngram", "share", "name"])
+                count[hot] = counts[at[kept[hot]]]
+                shares = count // LISTED_SETS + 1
+                share[shares > 1] = (1 + name % shares)[shares > 1]
+                columns = {"ngram": values[kept].view(np.int64), "share": share, "count": count, "name": name, "size": sizes[new][of[kept]]}
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns.values())), list(columns))
 
-    return documents.select("text").mapInArrow(index, "ngram long, share int, name long")
+    return documents.select("text").mapInArrow(index, "ngram long, share int, count long, name long, size long")
 
 
 def _possible_links(index: DataFrame) -> DataFrame:
-    """Links (a, b) that join all sets under an n-gram: each with the least of its share, and those."""
-    least = F.min("name").over(Window.partitionBy("ngram", "share"))
-    firsts = index.where("share > 0").groupBy("ngram", "share").agg(F.min("name").alias("name"))
+    """Links (a, b) that join all sets under an n-gram: each with the least of its share, and those.
+
+    A set leaves out its most frequent n-grams, as many as it shares with any
+    partner beyond one. So a passage that many documents have joins nothing.
+    """
+    together = Window.partitionBy("ngram", "share")
+    listed = index.withColumn("count", F.when(F.col("share") > 0, F.col("count")).otherwise(F.count("*").over(together))).where("count > 1")
+    place = F.dense_rank().over(Window.partitionBy("name").orderBy(F.desc("count"), "ngram"))
+    spare = F.floor(F.floor(_needed(F.col("size"))) / 10)
+    rarest = listed.withColumn("place", place).where(F.col("place") > spare).select("ngram", "share", "name")
+    firsts = rarest.where("share > 0").groupBy("ngram", "share").agg(F.min("name").alias("name"))
     over_shares = firsts.withColumn("a", F.min("name").over(Window.partitionBy("ngram")))
-    links = index.withColumn("a", least).unionByName(over_shares)
+    links = rarest.withColumn("a", F.min("name").over(together)).unionByName(over_shares)
     return links.where("a != name").select("a", F.col("name").alias("b")).distinct()
 
 
@@ -217,7 +233,7 @@ def linked_in_group(sets: list[np.ndarray], copies: np.ndarray, parts: np.ndarra
         if done[x]:
             continue
         own = ngram[bounds[x] : bounds[x + 1]]
-        least = int(np.searchsorted(sizes, (sizes[x] * PERCENT + 99) // 100))
+        least = int(np.searchsorted(sizes, _needed(sizes[x])))
         overlap = overlaps(own, least)
         for y in settle(x, overlap):
             other = ngram[bounds[y] : bounds[y + 1]]

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from marketlens.llm.texts import NOT_SPACE, Block, ranges, span_hashes, text_blocks, with_columns
 
 #: Distinct chunks that a task remembers before it starts anew.
-KNOWN_CHUNKS = 1_500_000
+KNOWN_CHUNKS = 500_000
 
 #: White space beyond ASCII, of which a run can continue over a cut.
 _WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
