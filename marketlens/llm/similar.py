@@ -194,16 +194,15 @@ def _possible_links(index: DataFrame) -> DataFrame:
     return links.where("a != name").select("a", F.col("name").alias("b")).distinct()
 
 
-def linked_in_group(sets: list[np.ndarray], copies: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def linked_in_group(sets: list[np.ndarray], copies: np.ndarray, parts: np.ndarray, apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each set of a group: its component's first set, and how many documents it links to.
 
-    ``copies`` has the documents of each set. If ``parts`` has two values, only
-    links between them count, as others are found in other tasks.
+    ``copies`` has the documents of each set. With ``apart``, only links between
+    different ``parts`` count, as others are found in other tasks.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(s) for s in sets])[order]
     copies, parts, n = copies[order], parts[order], len(sets)
-    apart = parts.min() != parts.max()
     _, ngram = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     keys = np.sort(ngram * n + np.repeat(np.arange(n), sizes))
@@ -249,7 +248,7 @@ def _join_group(table: pa.Table) -> pa.Table:
     _, once = np.unique(names, return_index=True)
     table = table.take(once)
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("ngrams")]
-    first, links = linked_in_group(sets, table.column("copies").to_numpy(), table.column("part").to_numpy())
+    first, links = linked_in_group(sets, table.column("copies").to_numpy(), table.column("part").to_numpy(), table.column("low")[0] != table.column("high")[0])
     names = names[once]
     return pa.table({"a": names[first], "b": names, "links": links})
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from marketlens.llm.texts import NOT_SPACE, Block, ranges, span_hashes, text_blocks, with_columns
 
 #: Distinct chunks that a task remembers before it starts anew.
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 300_000
 
 #: White space beyond ASCII, of which a run can continue over a cut.
 _WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
@@ -36,23 +36,39 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class ChunkEncoder:
-    """A tokenizer file with the ids of the chunks met so far."""
+def _tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
+    from tokenizers import Tokenizer
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
-        from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        letters, added = _byte_letters(), self.tokenizer.get_added_tokens_decoder()
-        words = [b""] * self.tokenizer.get_vocab_size(with_added_tokens=True)
-        for word, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
+
+class Vocabulary:
+    """The bytes of every token of a tokenizer file."""
+
+    def __init__(self, path: str):
+        tokenizer = _tokenizer(path)
+        letters, added = _byte_letters(), tokenizer.get_added_tokens_decoder()
+        words = [b""] * tokenizer.get_vocab_size(with_added_tokens=True)
+        for word, i in tokenizer.get_vocab(with_added_tokens=True).items():
             words[i] = word.encode() if i in added else bytes(letters[c] for c in word)
         self.lengths = np.array([len(w) for w in words])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(words), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the ids."""
+        return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
+
+
+class ChunkEncoder(Vocabulary):
+    """A tokenizer file with the ids of the chunks met so far."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenizer = _tokenizer(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.forget()
 
     def forget(self) -> None:
@@ -63,10 +79,6 @@ class ChunkEncoder:
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of the ids."""
-        return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
-
     def _learn(self, block: Block, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         """Encode new chunks, given in order of their hashes.
 
@@ -139,6 +151,11 @@ def chunk_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
 def encode_texts(documents: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``documents`` and the token ids of ``text``.
 
@@ -174,11 +191,11 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, keep: list[str]) -> DataFr
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer)
+        tokens = vocabulary(tokenizer)
         for batch in batches:
             texts = []
             for ids in batch.column("token_ids"):
-                found = encoder.decode(np.frombuffer(ids.as_py() or b"", "<u4"))
+                found = tokens.decode(np.frombuffer(ids.as_py() or b"", "<u4"))
                 texts.append(found.tobytes().decode("utf-8", "replace"))
             yield with_columns(batch, {"decoded": pa.array(texts, pa.string())}, keep)
 
