@@ -16,7 +16,9 @@ located AS (
     LEFT JOIN centroid sc ON s.seller_zip_code_prefix = sc.zip
 )
 SELECT order_id, order_item_id, seller_id,
+       CASE WHEN s_lat IS NOT NULL AND b_lat IS NOT NULL THEN
        2 * 6371.0 * asin(sqrt(least(1.0,
            pow(sin(radians(b_lat - s_lat) / 2), 2)
-           + cos(radians(s_lat)) * cos(radians(b_lat)) * pow(sin(radians(b_lng - s_lng) / 2), 2)))) AS distance_km
+           + cos(radians(s_lat)) * cos(radians(b_lat)) * pow(sin(radians(b_lng - s_lng) / 2), 2))))
+       END AS distance_km
 FROM located

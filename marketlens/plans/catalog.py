@@ -7,14 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.sources.catalog import register_views, run_sql
 
 
-def run_sql_over_tables(spark: SparkSession, root: str, query: str = "market_orders",
-                        whole_table: bool = True) -> DataFrame:
+#: Buyers, sellers and map points of every state, with the mean score of its buyers' reviews.
+STATES = """
+WITH bought AS (
+    SELECT customer_state AS state, count(DISTINCT customer_unique_id) AS buyers, avg(review_score) AS mean_score
+    FROM market_orders JOIN order_customers USING (customer_id) LEFT JOIN order_reviews USING (order_id)
+    GROUP BY customer_state
+), sold AS (
+    SELECT seller_state AS state, count(*) AS sellers FROM sellers GROUP BY seller_state
+), located AS (
+    SELECT geolocation_state AS state, count(*) AS points FROM geolocation GROUP BY geolocation_state
+)
+SELECT * FROM bought FULL JOIN sold USING (state) FULL JOIN located USING (state)
+"""
+
+
+def run_sql_over_tables(spark: SparkSession, root: str, query: str = STATES,
+                        whole_table: bool = False) -> DataFrame:
     """Register the core tables of ``root`` as views, then run ``query``.
 
-    With ``whole_table`` the query is a table name and the table is scanned
-    whole; otherwise it is SQL over the views ``market_orders``,
-    ``order_customers``, ``order_reviews``, ``sellers`` and ``geolocation``
-    (zip columns renamed, geolocation city folded).
+    The query is SQL over the views ``market_orders``, ``order_customers``,
+    ``order_reviews``, ``sellers`` and ``geolocation`` (zip columns renamed,
+    geolocation city folded).  With ``whole_table`` it is a table name, and
+    the table is scanned whole.
     """
     register_views(spark, root)
     return run_sql(spark, query, whole_table)

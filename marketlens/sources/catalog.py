@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,28 +58,22 @@ def save_table(df: DataFrame, name: str, database: str | None = None,
     shuffle.  The rows are first repartitioned on the column into
     ``buckets`` partitions, so each bucket is written as one file.
 
-    If a run stopped while writing the table, its files sit at the table's
-    default location without a table over them, and Spark refuses to create
-    the table there.  The table is then written whole into a new folder of
-    the database and registered there; the partial files are never read.
+    The rows are written to a new folder of the database first, and only a
+    complete copy takes over the name, so a failed write leaves the earlier
+    table as it was.  ``df`` may itself read the table it replaces.
     """
     spark = df.sparkSession
     target = qualified(name, database)
+    path = _fresh_location(spark, name, database)
+    written = qualified(f"{name}_{path.rpartition('-')[2]}", database)
     if bucket_by and buckets:
         df = df.repartition(buckets, bucket_by)
-
-    def writer():
-        w = df.write.mode("overwrite").format("parquet")
-        if bucket_by and buckets:
-            w = w.bucketBy(buckets, bucket_by).sortBy(bucket_by)
-        return w
-
-    try:
-        writer().saveAsTable(target)
-    except PySparkException as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
-            raise
-        writer().option("path", _fresh_location(spark, name, database)).saveAsTable(target)
+    writer = df.write.format("parquet").option("path", path)
+    if bucket_by and buckets:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {target}")
     return spark.table(target)
 
 
@@ -129,7 +122,9 @@ def ingest_tables(
     """
     if buckets == -1:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    extra = [t for t in extra if t in EXTRA_TABLES]
+    extra = list(extra)
+    if unknown := [t for t in extra if t not in EXTRA_TABLES]:
+        raise ValueError(f"no such extra tables: {unknown}; there are {list(EXTRA_TABLES)}")
     wanted = list(CORE_TABLES) + [t for t in EXTRA_TABLES if t in extra]
 
     def load(table: str) -> None:

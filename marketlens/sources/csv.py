@@ -15,6 +15,9 @@ such exports to Parquet once and read the Parquet afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ NULL_MARKERS = ("NA", "NaN", "null", "NULL", "N/A")
 _UNQUOTED_EMPTY = "\u0000"
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """The CSV files at ``path`` as text columns named by their header."""
     return (
         spark.read.option("header", True)
@@ -64,13 +67,29 @@ def to_schema(text: DataFrame, table: str, null_markers=NULL_MARKERS) -> DataFra
     return text.select(out)
 
 
-def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV exports of ``table`` into its fixed schema."""
-    return to_schema(drop_index_columns(read_csv_text(spark, path, multi_line)), table)
+def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None = None) -> DataFrame:
+    """Read CSV exports of ``table`` into its fixed schema.
+
+    Files can order their columns differently: those with the same header are
+    read together.  Only reviews have line breaks inside fields, so by default
+    only their files are read whole by a task each.
+    """
+    if multi_line is None:
+        multi_line = table == "order_reviews"
+    parts = [to_schema(drop_index_columns(read_csv_text(spark, files, multi_line)), table) for files in _by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, grouped by their first line."""
+    first = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"), "value")
+    headers = first.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(f) for f in g.files] for g in groups] or [[path]]
 
 
 def csv_exports(pattern: str = "{table}.csv", zipped: dict[str, str] | None = None,
-                multi_line: bool = True):
+                multi_line: bool | None = None):
     """A table reader for :func:`marketlens.sources.catalog.ingest_tables`
     over CSV exports.
 

@@ -49,7 +49,10 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     logged = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     try:
         return spark.read.schema(logged).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Nothing has been written yet; anything else wrong with the log has to show.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], logged)
 
 
