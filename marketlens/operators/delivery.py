@@ -311,16 +311,19 @@ def order_group_scorecard(pairs: DataFrame, orders: DataFrame, reviews: DataFram
     ``pairs`` links orders to groups (``order_id`` plus ``keys``, repeats
     allowed).  An order counts once per group however often it is linked;
     orders missing from the order table are unclassified.  The pairs are
-    de-duplicated with a map-side combine first, so an order with a very
-    large number of items shrinks to its few (order, group) pairs before
-    any shuffle; on tables bucketed by ``order_id`` no shuffle is needed
-    at all.  The per-group totals are partially aggregated too, so a group
-    holding a large share of the orders does not gather them in one task.
+    joined by order first and de-duplicated where they then are, so they move
+    once, and not at all on tables bucketed by ``order_id``.  The per-group
+    totals are partially aggregated, so a group holding a large share of the
+    orders does not gather them in one task.
     """
-    distinct_pairs = pairs.select("order_id", *keys).distinct()
     status = order_delivery_status(orders)
     summary = review_summary(reviews).select("order_id", "n_scored", "sum_score")
-    joined = distinct_pairs.join(status, "order_id", "left").join(summary, "order_id", "left")
+    joined = (
+        pairs.select("order_id", *keys)
+        .join(status, "order_id", "left")
+        .join(summary, "order_id", "left")
+        .dropDuplicates(["order_id", *keys])
+    )
     per_group = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("nb_orders"),
         F.count(F.when(F.col("status") == LATE, 1)).alias("nb_late"),
@@ -375,16 +378,16 @@ def delivery_lanes(items: DataFrame, sellers: DataFrame, orders: DataFrame,
     An order travels every lane from the state of one of its sellers to its
     buyer's state and counts once per lane however many items it holds.
     Unknown sellers, orders or buyers give NULL states, which form lanes of
-    their own.  (order, seller state) pairs are de-duplicated map-side
-    before the order join; the buyer join is 1:1 on the buyer key.
+    their own.  (order, seller state) pairs are de-duplicated
+    after the order join, where they are; the buyer join is 1:1 on the buyer key.
     """
     seller_states = items.select("order_id", "seller_id").join(
         sellers.select("seller_id", "seller_state"), "seller_id", "left"
-    ).select("order_id", "seller_state").distinct()
+    ).select("order_id", "seller_state")
     o = delivery_status(delivery_days(orders)).select(
         "order_id", "customer_id", "status", "day_delivered_customer"
     )
-    lanes = seller_states.join(o, "order_id", "left").join(
+    lanes = seller_states.join(o, "order_id", "left").dropDuplicates(["order_id", "seller_state"]).join(
         customers.select("customer_id", "customer_state"), "customer_id", "left"
     )
     per_lane = lanes.groupBy("seller_state", "customer_state").agg(
