@@ -1,5 +1,6 @@
 """Streaming jobs resume from their checkpoint without loss or repeats."""
 
+import glob
 import os
 from collections import Counter
 
@@ -77,6 +78,33 @@ def test_streaming_customers_per_year_counts_late_orders_in_their_year(spark, sc
     assert rows(got) == rows(c.customers_per_year(orders, customers))
 
 
+def test_streams_keep_no_state_and_count_a_replayed_batch_once(spark, scratch, tables):
+    orders, reviews = tables["market_orders"], tables["order_reviews"]
+    customers = conform_customers(tables["order_customers"])
+    src, bought = os.path.join(scratch, "reviews"), os.path.join(scratch, "orders")
+    arrive(reviews, src, "a")
+    arrive(orders, bought, "a")
+    runs = {
+        "score": (lambda *to: jobs.run_delivery_scorecard(spark, source_glob(src), orders, customers, *to),
+                  d.delivery_scorecard(orders, customers, reviews)),
+        "monthly": (lambda *to: jobs.run_monthly_reviews(spark, source_glob(src), orders, customers, *to),
+                    r.monthly_reviews(orders, customers, reviews)),
+        "words": (lambda *to: jobs.run_word_frequencies(spark, source_glob(src), *to), t.review_word_frequencies(reviews)),
+        "persons": (lambda *to: jobs.run_customers_per_year(spark, source_glob(bought), customers, *to),
+                    c.customers_per_year(orders, customers)),
+    }
+    for name, (run, want) in runs.items():
+        log, ck = os.path.join(scratch, name), os.path.join(scratch, name + "-ck")
+        run(log, ck)
+        assert not os.path.exists(os.path.join(ck, "state"))
+        # A job that stopped after writing its batch and before recording it runs the batch again.
+        for record in ("0", ".0.crc"):
+            os.remove(os.path.join(ck, "commits", record))
+        written = len(glob.glob(os.path.join(log, "changes", "batch_id=0", "*.parquet")))
+        assert rows(run(log, ck)) == rows(want)
+        assert len(glob.glob(os.path.join(log, "changes", "batch_id=0", "*.parquet"))) > written
+
+
 def test_compacted_log_reads_the_same(spark, scratch, tables):
     reviews = tables["order_reviews"]
     src, log, ck = (os.path.join(scratch, p) for p in ("src", "log", "ck"))
