@@ -1,11 +1,12 @@
-"""SQL over the marketplace tables of a folder of exports."""
+"""SQL over the marketplace tables of a folder of exports, and checks of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.references import REFERENCES, audit_references
 from marketlens.sources.catalog import register_views, run_sql
-
+from marketlens.sources.tables import read_raw
 
 #: Buyers, sellers and map points of every state, with the mean score of its buyers' reviews.
 STATES = """
@@ -33,3 +34,9 @@ def run_sql_over_tables(spark: SparkSession, root: str, query: str = STATES,
     """
     register_views(spark, root)
     return run_sql(spark, query, whole_table)
+
+
+def audit_table_references(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Check the references between the tables of ``root``; rows that point nowhere are saved in ``database``."""
+    names = {name for ref in REFERENCES for name in (ref.table, ref.target)}
+    return audit_references({name: read_raw(spark, root, name) for name in names}, database)

@@ -48,3 +48,8 @@ def review_month_labels(spark: SparkSession, root: str) -> DataFrame:
 def review_answer_delay(spark: SparkSession, root: str) -> DataFrame:
     """Days from survey sent to answer, per survey month and review score."""
     return r.review_answer_delay(inputs.reviews(spark, root))
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers come back in the months after their first purchase."""
+    return c.buyer_cohort_retention(inputs.orders(spark, root), inputs.customers(spark, root))

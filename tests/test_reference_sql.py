@@ -13,7 +13,7 @@ import pytest
 from marketlens.operators.sql import names, reference_sql
 from tests.oracle import assert_same_rows, duckdb_rows
 
-PLAN_MODULES = ["delivery", "customers", "geo", "text", "sampling", "catalog", "payments"]
+PLAN_MODULES = ["delivery", "customers", "geo", "text", "sampling", "catalog", "payments", "sales"]
 
 
 def job(name):
