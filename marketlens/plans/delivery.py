@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import delivery as d
-from marketlens.operators import joins
+from marketlens.operators import joins, late_risk
 from marketlens.plans import inputs
 
 
@@ -87,3 +89,10 @@ def delivery_lanes(spark: SparkSession, root: str) -> DataFrame:
         inputs.items(spark, root), inputs.sellers(spark, root),
         inputs.orders(spark, root), inputs.customers(spark, root),
     )
+
+
+def late_delivery_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
+    """How likely each order placed since ``cutoff`` is to arrive late."""
+    return late_risk.late_delivery_risk(
+        inputs.orders(spark, root), inputs.customers(spark, root), inputs.items(spark, root), inputs.sellers(spark, root), cutoff
+    )
