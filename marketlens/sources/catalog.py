@@ -9,6 +9,7 @@ commit protocol, so readers never see a half-written table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,25 @@ BUCKET_KEYS = {
     "order_customers": "customer_id",
 }
 
+#: Stored bytes of the largest table that one bucket should hold, and the fewest buckets.
+BUCKET_BYTES = 1 << 30
+LEAST_BUCKETS = 8
+
+
+def buckets_for(tables: Iterable[DataFrame]) -> int:
+    """Number of buckets for ``tables``, by the size of the largest one's files.
+
+    It is a power of two, so that tables loaded at another size can still be
+    joined bucket by bucket (``spark.sql.bucketing.coalesceBucketsInJoin.enabled``).
+    """
+    largest = 0
+    for table in tables:
+        files = [unquote(f) for f in table.inputFiles()]
+        if files:
+            sizes = table.sparkSession.read.format("binaryFile").load(files)
+            largest = max(largest, sizes.agg(F.sum("length")).first()[0] or 0)
+    return max(LEAST_BUCKETS, 1 << (max(largest - 1, 0) // BUCKET_BYTES).bit_length())
+
 
 def save_table(df: DataFrame, name: str, database: str | None = None,
                bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
@@ -115,13 +135,11 @@ def ingest_tables(
     present afterwards.
 
     Tables are bucketed on their join key (see ``BUCKET_KEYS``) into
-    ``buckets`` buckets; the default -1 takes the session's
-    ``spark.sql.shuffle.partitions``, so bucketed joins line up with the
-    session's shuffles, and None writes plain tables.  Missing tables are
-    loaded as concurrent Spark jobs, up to ``parallel`` at a time.
+    ``buckets`` buckets; the default -1 chooses one count for all of them by
+    the size of the largest (:func:`buckets_for`), and None writes plain
+    tables.  Missing tables are loaded as concurrent Spark jobs, up to
+    ``parallel`` at a time.
     """
-    if buckets == -1:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extra = list(extra)
     if unknown := [t for t in extra if t not in EXTRA_TABLES]:
         raise ValueError(f"no such extra tables: {unknown}; there are {list(EXTRA_TABLES)}")
@@ -133,6 +151,8 @@ def ingest_tables(
         save_table(df, table, database, bucket_by=key, buckets=buckets)
 
     missing = [t for t in wanted if not table_exists(spark, t, database)]
+    if buckets == -1 and missing:
+        buckets = buckets_for(reader(spark, source, t) for t in wanted if t in BUCKET_KEYS)
     run_concurrently([lambda t=t: load(t) for t in missing], parallel)
     present = [t for t in CORE_TABLES + EXTRA_TABLES if table_exists(spark, t, database)]
     counts = [
