@@ -15,11 +15,13 @@ from marketlens.llm.archives import read_archives, resolve_revisits, with_revisi
 from marketlens.llm.copies import copy_groups
 from marketlens.llm.labelled import held_out
 from marketlens.llm.passages import mark_passages
+from marketlens.llm.repeated_lines import drop_repeated_lines
 from marketlens.llm.secrets import find_secrets, listed_spans
 from marketlens.llm.section_tokens import section_tokens
 from marketlens.llm.similar import similar_documents
 from marketlens.llm.storage import shared_folder, stored
 from marketlens.llm.tokens import decode_tokens, encode_texts
+from marketlens.llm.vector_codes import codebooks_digest, vector_codes, with_label_errors
 from marketlens.sources.tables import table_path
 
 #: Scores from which a document counts as good, and as toxic.
@@ -109,3 +111,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(documents, toxicity.fit(documents, _table(spark, root, "labels")), ["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that many documents repeat."""
+    found = drop_repeated_lines(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and how far it is off."""
+    codes, codebooks = vector_codes(_table(spark, root, "embeddings"))
+    found = with_label_errors(codes)
+    return found.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))

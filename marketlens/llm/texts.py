@@ -7,7 +7,7 @@ found and hashed for all texts of a block at once, and a null text is an empty o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
 
+#: Bytes beyond which a span is hashed by itself.
+LONG_SPAN = 1024
+
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
 class Block(NamedTuple):
@@ -75,23 +76,11 @@ LETTERS_DIGITS = kinds_of(lambda b: b >= 0x80 or chr(b).isalnum())
 LETTERS_OR_SIGNS = kinds_of(lambda b: b >= 0x80 or chr(b).isalnum(), lambda b: b > 0x20 and b != 0x7F)
 
 
-@cache
-def _values(fold: bool) -> np.ndarray:
-    values = _BYTE_VALUES.copy()
-    if fold:
-        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_powers: dict[int, np.ndarray] = {}
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
-
-def _powers_of(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, BLOCK_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+#: The first k bytes of a 64-bit value, for k from 0 to 8.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,11 +91,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(block: Block, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
-    """64-bit hash of each byte span; with ``fold``, A-Z count as a-z."""
-    n = len(block.data)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_values(fold)[block.data] * _powers_of(_BASE, n), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, n + 1)[start])
+    """64-bit hash of each byte span; with ``fold``, A-Z count as a-z.
+
+    Spans are taken in steps of eight bytes, all spans at once, and very long
+    ones by themselves. Different spans of up to eight bytes and one length
+    never have the same hash.
+    """
+    data = np.zeros(len(block.data) + 8, np.uint8)
+    data[:-8] = _LOWER[block.data] if fold else block.data
+    eights = np.ndarray(len(block.data) + 1, "<u8", data, strides=(1,))
+    length = end - start
+    found = mix(length.astype(np.uint64) * np.uint64(_BASE))
+    long = np.flatnonzero(length > LONG_SPAN)
+    live, at = np.flatnonzero(length <= LONG_SPAN), start
+    while len(live):
+        left = end[live] - at[live]
+        found[live] = mix(found[live] ^ (eights[at[live]] & _FIRST_BYTES[np.minimum(left, 8)]))
+        live = live[left > 8]
+        at = at + 8
+    for k in long.tolist():
+        found[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
+    return found
 
 
 def words_of(block: Block, kinds: np.ndarray, fold: bool = True) -> Words:
