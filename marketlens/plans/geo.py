@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import conform
+from marketlens.operators import clusters, conform
 from marketlens.operators import geo as g
 from marketlens.operators import products as p
 from marketlens.plans import inputs
@@ -72,14 +72,11 @@ def customer_marker_grid(spark: SparkSession, root: str, zoom: int = 5) -> DataF
     return g.cluster_points(customer_zip_centroids(spark, root), zoom)
 
 
-def marker_cluster_zoom_levels(spark: SparkSession, root: str,
-                               max_zoom: int = g.MAX_ZOOM) -> DataFrame:
-    """Clusters of both maps at every zoom level, tagged ``map``: sellers or customers."""
-    sellers = g.cluster_zoom_levels(seller_city_centroids(spark, root), max_zoom)
-    customers = g.cluster_zoom_levels(customer_zip_centroids(spark, root), max_zoom)
-    return sellers.select(F.lit("sellers").alias("map"), "*").unionByName(
-        customers.select(F.lit("customers").alias("map"), "*")
-    )
+def marker_cluster_zoom_levels(spark: SparkSession, root: str, max_zoom: int = clusters.MAX_ZOOM) -> DataFrame:
+    """Markers of both maps merged by distance at every zoom level, tagged ``map``: sellers or customers."""
+    sellers, customers = seller_city_centroids(spark, root), customer_zip_centroids(spark, root)
+    markers = sellers.select(F.lit("sellers").alias("map"), "lat", "lng").unionByName(customers.select(F.lit("customers").alias("map"), "lat", "lng"))
+    return clusters.merge_markers(markers, max_zoom)
 
 
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:

@@ -58,9 +58,8 @@ def from_catalog(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     and bucketed on their join keys, so the operators can take them as they
     are and join orders, reviews, items and payments without a shuffle.
     """
-    from marketlens.sources.catalog import qualified
+    from marketlens.schemas import CORE_TABLES, EXTRA_TABLES
+    from marketlens.sources.catalog import qualified, table_exists
 
-    tables = {}
-    for table in spark.catalog.listTables(database):
-        tables[table.name] = spark.table(qualified(table.name, database))
-    return tables
+    present = (t for t in CORE_TABLES + EXTRA_TABLES if table_exists(spark, t, database))
+    return {t: spark.table(qualified(t, database)) for t in present}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import sentences
 from marketlens.operators import text as t
 from marketlens.plans import inputs
 
@@ -54,3 +55,8 @@ def late_review_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return t.approx_top_words(inputs.reviews(spark, root))
+
+
+def punkt_review_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every review by sentence, with abbreviations learned from the reviews."""
+    return sentences.punkt_review_tokens(inputs.reviews(spark, root))

@@ -1,9 +1,9 @@
 """Named tables in the Spark catalog: save, ingest once, query.
 
 Tables are catalog tables stored as Parquet in a database whose location
-the caller chooses (shared storage on a cluster).  Creating a table replaces
-any earlier table of that name whole; Spark writes the files through its
-commit protocol, so readers never see a half-written table.
+the caller chooses (shared storage on a cluster).  Every save writes a table of
+its own, and the name is a view that then moves to it in one step, so readers
+always find the earlier or the new table, whole.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import ascii_fold
 from marketlens.operators.conform import conform_columns
 from marketlens.schemas import CORE_TABLES, EXTRA_TABLES
+from marketlens.sources.files import plain_path
 from marketlens.sources.tables import read_raw
 
 
@@ -58,13 +59,14 @@ def buckets_for(tables: Iterable[DataFrame]) -> int:
 
     It is a power of two, so that tables loaded at another size can still be
     joined bucket by bucket (``spark.sql.bucketing.coalesceBucketsInJoin.enabled``).
+    One job lists the files of all tables.
     """
-    largest = 0
-    for table in tables:
-        files = [unquote(f) for f in table.inputFiles()]
-        if files:
-            sizes = table.sparkSession.read.format("binaryFile").load(files)
-            largest = max(largest, sizes.agg(F.sum("length")).first()[0] or 0)
+    files = [[plain_path(unquote(f)) for f in table.inputFiles()] for table in tables]
+    if not any(files):
+        return LEAST_BUCKETS
+    listed = SparkSession.active().read.format("binaryFile").load(sum(files, [])).select("path", "length").collect()
+    sizes = {plain_path(f.path): f.length for f in listed}
+    largest = max(sum(sizes[f] for f in of_table) for of_table in files)
     return max(LEAST_BUCKETS, 1 << (max(largest - 1, 0) // BUCKET_BYTES).bit_length())
 
 
@@ -78,9 +80,10 @@ def save_table(df: DataFrame, name: str, database: str | None = None,
     shuffle.  The rows are first repartitioned on the column into
     ``buckets`` partitions, so each bucket is written as one file.
 
-    The rows are written to a new folder of the database first, and only a
-    complete copy takes over the name, so a failed write leaves the earlier
-    table as it was.  ``df`` may itself read the table it replaces.
+    The rows are written as a new version of the table first.  ``name`` is a
+    view of the latest complete version and moves on in one step: a failed
+    write leaves it as it was, and there is no moment without it.  ``df`` may
+    itself read the table it replaces.  Earlier versions stay in the database.
     """
     spark = df.sparkSession
     target = qualified(name, database)
@@ -92,8 +95,9 @@ def save_table(df: DataFrame, name: str, database: str | None = None,
     if bucket_by and buckets:
         writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(written)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {written} RENAME TO {target}")
+    if table_exists(spark, name, database) and spark.catalog.getTable(target).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {target}")  # made by something else than this function
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {written}")
     return spark.table(target)
 
 

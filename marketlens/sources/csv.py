@@ -15,14 +15,18 @@ such exports to Parquet once and read the Parquet afterwards.
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.types import strict_cast
 from marketlens.schemas import raw_schema
+from marketlens.sources.files import open_file, opens_parts
 
 # Text that the exports use for a missing value.
 NULL_MARKERS = ("NA", "NaN", "null", "NULL", "N/A")
@@ -81,13 +85,30 @@ def read_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None
 
 
 def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path``, grouped by their first line."""
-    first = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"), "value")
-    headers = first.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    """The files at ``path``, grouped by their first line.
+
+    Spark lists the files, and tasks read no more of each than that line. Where
+    parts of files can't be read, the lines come from reading all of the text.
+    """
+    if opens_parts(path):
+        files = spark.read.format("binaryFile").load(path).select("path")
+        headers = files.mapInArrow(_first_lines, "file string, header string")
+    else:
+        lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"), "value")
+        headers = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
     groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
     return [[unquote(f) for f in g.files] for g in groups] or [[path]]
 
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths, lines = batch.column("path").to_pylist(), []
+        for path in paths:
+            with open_file(path) as file:
+                lines.append(io.BufferedReader(file).readline().decode().rstrip("\r\n"))
+        yield pa.RecordBatch.from_pydict({"file": pa.array(paths, pa.string()), "header": pa.array(lines, pa.string())})
+
+
 def csv_exports(pattern: str = "{table}.csv", zipped: dict[str, str] | None = None,
                 multi_line: bool | None = None):
     """A table reader for :func:`marketlens.sources.catalog.ingest_tables`

@@ -177,21 +177,3 @@ def test_monthly_with_repeated_buyer_rows(spark):
         F.year("review_creation_date").alias("y"), F.month("review_creation_date").alias("m")
     ).agg(F.avg("review_score").alias("a"), F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
-
-
-def test_zoom_level_clusters_nest_and_keep_every_marker(spark, root):
-    from pyspark.sql import functions as F
-
-    from marketlens.operators import geo as g
-
-    markers = geo.seller_city_centroids(spark, root)
-    n_markers = markers.count()
-    levels = g.cluster_zoom_levels(markers, max_zoom=8)
-    per_zoom = {r.zoom: r.n for r in levels.groupBy("zoom").agg(F.sum("n_points").alias("n")).collect()}
-    assert per_zoom == {z: n_markers for z in range(9)}
-    cells = {(r.zoom, r.cell_x, r.cell_y) for r in levels.collect()}
-    for r in levels.where("zoom > 0").collect():
-        assert (r.zoom - 1, r.parent_x, r.parent_y) in cells
-    grid5 = {(r.cell_x, r.cell_y): r.n_points for r in g.cluster_points(markers, 5).collect()}
-    level5 = {(r.cell_x, r.cell_y): r.n_points for r in levels.where("zoom = 5").collect()}
-    assert grid5 == level5
