@@ -1,8 +1,8 @@
 """Web pages as WARC archives in which every payload is kept once.
 
-Only headers are compared: pages are grouped by the digest of their payload, the
+Only headers are compared: page ids are grouped by the digest of their payload, the
 first page of a group is written as a response, and the others as revisits that
-refer to it and carry no payload. Records get fresh headers. Archives are plain
+refer to it and carry no payload. Pages themselves are never gathered by payload. Records get fresh headers. Archives are plain
 WARC 1.1 files written by Spark, so a lost task's file is written anew.
 """
 
@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import stored
+
 #: Records in a file at most. A task reads a file whole, so it has to fit in memory.
 ARCHIVE_RECORDS = 1_000
 
@@ -37,19 +39,17 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of ``least_bytes`` or more, refers_to is the
     smallest page_id for the others, and null for itself, as it is for smaller
     payloads. A null html is an empty payload. A page without an id refers to
-    the smallest id there is.
+    the smallest id there is. Rows that repeat a page_id with its payload are all
+    alike, so a repeated original is written as often as it is listed.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     headed = pages.withColumns({"payload_bytes": F.length(payload).cast("long"), "payload_digest": payload_digest(payload)})
-    repeated = (
-        headed.where(F.col("payload_bytes") >= least_bytes)
-        .groupBy("payload_digest", "payload_bytes")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    return headed.join(repeated, ["payload_digest", "payload_bytes"], "left").withColumn("refers_to", refers).drop("original")
+    heads = stored(headed.select("page_id", "payload_bytes", "payload_digest").distinct(), "payload-heads")
+    originals = heads.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    others = heads.join(originals, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    revisits = stored(others.select(F.col("page_id").alias("of"), F.col("payload_digest").alias("digest"), "refers_to"), "revisits")
+    same = F.col("page_id").eqNullSafe(F.col("of")) & (F.col("payload_digest") == F.col("digest"))
+    return headed.join(revisits, same, "left").drop("of", "digest")
 
 
 def _record_id(page_id: Column) -> Column:

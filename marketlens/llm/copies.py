@@ -52,8 +52,9 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     greatest other values stays. Null and empty texts are copies of each other.
     """
     rest = [c for c in documents.columns if c not in ("doc_id", "text")]
-    row = F.struct("doc_id", F.col("text").isNotNull().alias("has text"), *(F.col(f"`{c}`") for c in rest))
+    others = [F.struct(*(F.col(f"`{c}`") for c in rest)).alias("others")] if rest else []
+    row = F.struct("doc_id", F.col("text").isNotNull().alias("has_text"), *others)
     texts = documents.withColumn("text", F.coalesce("text", F.lit(""))).select("text", row.alias("row"))
     stays = _combined(texts, F.col("row"))
-    columns = {c: F.col("row").getField(c) for c in documents.columns} | {"text": F.when(F.col("row").getField("has text"), F.col("text"))}
+    columns = {c: F.col("row.others").getField(c) for c in rest} | {"doc_id": F.col("row.doc_id"), "text": F.when(F.col("row.has_text"), F.col("text"))}
     return stays.select(*(columns[c].alias(c) for c in documents.columns))

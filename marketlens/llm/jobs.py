@@ -20,7 +20,7 @@ from marketlens.llm.secrets import find_secrets, listed_spans
 from marketlens.llm.section_tokens import section_tokens
 from marketlens.llm.similar import similar_documents
 from marketlens.llm.storage import shared_folder, stored
-from marketlens.llm.tokens import decode_tokens, encode_texts
+from marketlens.llm.tokens import encode_texts
 from marketlens.llm.vector_codes import codebooks_digest, vector_codes, with_label_errors
 from marketlens.sources.tables import table_path
 
@@ -64,10 +64,8 @@ def tokens_by_section(spark: SparkSession, root: str, tokenizer: str | None = No
 def token_round_trip(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they give back."""
     path = tokenizer or byte_bpe()
-    encoded = encode_texts(_table(spark, root, "documents"), path, ["doc_id"])
-    digests = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = decode_tokens(digests, path, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_texts(_table(spark, root, "documents"), path, ["doc_id"], decode="decoded")
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

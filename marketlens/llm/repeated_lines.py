@@ -173,7 +173,8 @@ def drop_repeated_lines(documents: DataFrame, least_length: int = LEAST_LENGTH,
     line. Rows that share a doc_id drop and keep the same lines.
     """
     documents = documents.select("doc_id", "text")
-    dropped = repeated_lines(documents, least_length, least_documents).withColumnRenamed("doc_id", "dropping")
+    # A merge join moves the texts once at every size; how many lines repeat doesn't change the plan.
+    dropped = repeated_lines(documents, least_length, least_documents).withColumnRenamed("doc_id", "dropping").hint("merge")
     marked = documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropping")), "left").drop("dropping")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,9 @@ RULES = (
     Rule("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
+#: Matches of a text that are placed together.
+PLACED = 200
+
 #: Spellings of a part of an expression that are listed one by one, at most.
 _SPELLINGS = 64
 
@@ -89,6 +92,16 @@ def trigram_query(pattern: str) -> list[list[str]] | None:
     return sorted(sorted({w[k : k + 3] for k in range(len(w) - 2)}) for w in words)
 
 
+def _any_of(trigrams: list[str]) -> str:
+    """An expression that finds every place of the trigrams in one pass, in letters of either case."""
+
+    def either(letter: str) -> str:
+        return f"[{letter}{letter.upper()}]" if letter.isalpha() else re.escape(letter)
+
+    ways = [either(a) + "(?:" + "|".join(either(t[1]) + either(t[2]) for t in rest) + ")" for a, rest in groupby(trigrams, lambda t: t[0])]
+    return f"(?=({'|'.join(ways)}))"
+
+
 def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Which rules each text may match: doc_id and ``kinds``, for texts with any.
 
@@ -97,9 +110,8 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for way in q for t in way})
-    folded = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    present = F.array(*(F.when(F.contains(folded, F.lit(t)), F.lit(t)) for t in trigrams))
-    index = documents.select("doc_id", F.explode(F.array_compact(present)).alias("trigram"))
+    present = F.array_distinct(F.regexp_extract_all("text", F.lit(_any_of(trigrams)), F.lit(1)))
+    index = documents.select("doc_id", F.explode(present).alias("trigram")).withColumn("trigram", F.lower("trigram"))
     met = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("found"))
 
     def has(way: list[str]) -> Column:
@@ -109,23 +121,44 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     return met.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
-def _spans(rule: Rule, order: int, text: Column) -> Column:
-    """(start, order, end, kind) of the rule's matches, in characters.
+_SPANS = "array<struct<start:int,end:int,text:string>>"
 
-    What stands between matches and the matches themselves give the places.
-    """
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    between = F.split(text, rule.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("spans"))
+
+def _placed(pairs: Column) -> Column:
+    """The matches' places, counted from the end of the match before the first; and where the last one ends."""
 
     def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["between"])
+        begin = done["at"] + pair["between"]
         end = begin + F.length(pair["found"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("text"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add)
+
+
+def _moved(groups: Column) -> Column:
+    """The groups' matches, each group counted on from the end of the one before."""
+
+    def add(done: Column, group: Column) -> Column:
+        spans = F.transform(group["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["text"].alias("text")))
+        return F.struct((done["at"] + group["at"]).alias("at"), F.concat(done["all"], F.array(spans)).alias("all"))
+
+    return F.aggregate(groups, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("all")), add, lambda done: done["all"])
+
+
+def _spans(rule: Rule, order: int, text: Column) -> Column:
+    """(start, order, end, kind) of the rule's matches, in characters.
+
+    What stands between matches and the matches themselves give the places.
+    """
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    between = F.split(text, rule.pattern, -1)
+    pairs = F.arrays_zip(F.transform(between, F.length).alias("between"), found.alias("found"))
+    pairs = F.slice(pairs, 1, F.size(found))
+    # Places are counted within groups of matches and then over the groups, since a
+    # fold copies all that it has found for every match that it adds.
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / PLACED)), lambda k: _placed(F.slice(pairs, k * PLACED + 1, PLACED)))
+    spans = F.flatten(_moved(groups))
     long = F.filter(spans, lambda s: F.length(F.regexp_extract(s["text"], rule.pattern, rule.group)) >= rule.least)
     return F.transform(long, lambda s: F.struct(s["start"], F.lit(order).alias("order"), s["end"], F.lit(rule.kind).alias("kind")))
 

@@ -40,19 +40,22 @@ def section_tokens(documents: DataFrame, tokenizer: str, keep: list[str], rule:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                ids, bounds = encoder.encode(block)
-                end = np.cumsum(encoder.lengths[ids])
-                starts = sections(block)
-                section = np.searchsorted(starts, deciding(end - encoder.lengths[ids], end), "right") - 1
-                tokens = np.bincount(section, minlength=len(starts)).astype(np.int32)
-                by_text = np.searchsorted(starts, block.offsets).astype(np.int32)
-                yield with_columns(
-                    batch.slice(block.first, block.n_texts),
-                    {"n_tokens": pa.array(np.diff(bounds), pa.int64()), "tokens_by_section": pa.ListArray.from_arrays(by_text, tokens)},
-                    keep,
-                )
+        try:
+            for batch in batches:
+                for block in text_blocks(batch.column("text")):
+                    ids, bounds = encoder.encode(block)
+                    end = np.cumsum(encoder.lengths[ids])
+                    starts = sections(block)
+                    section = np.searchsorted(starts, deciding(end - encoder.lengths[ids], end), "right") - 1
+                    tokens = np.bincount(section, minlength=len(starts)).astype(np.int32)
+                    by_text = np.searchsorted(starts, block.offsets).astype(np.int32)
+                    yield with_columns(
+                        batch.slice(block.first, block.n_texts),
+                        {"n_tokens": pa.array(np.diff(bounds), pa.int64()), "tokens_by_section": pa.ListArray.from_arrays(by_text, tokens)},
+                        keep,
+                    )
+        finally:
+            encoder.forget()
 
     fields = [documents.schema[c] for c in keep]
     counts = T.ArrayType(T.IntegerType())

@@ -325,4 +325,5 @@ def _joined_groups(documents: DataFrame, members: DataFrame) -> DataFrame:
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of near copies: that of the smallest doc_id."""
     found = similar_documents(documents)
-    return documents.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")

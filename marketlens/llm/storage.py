@@ -1,30 +1,5 @@
-"""Intermediate tables in the folder that all machines of a cluster share."""
+"""Intermediate tables of the corpus operators, in the folder that all machines share."""
 
-from __future__ import annotations
+from marketlens.sources.stored import shared_folder, stored
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder; a cluster's
-    machines would each write to their own disk there, so it has to be set.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-        root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table``, written once and read back, so that lost executors cost no recomputation."""
-    path = shared_folder(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["shared_folder", "stored"]

@@ -1,12 +1,12 @@
 """Byte-level BPE at corpus scale: texts to token ids and back, exactly.
 
-Texts are cut where white space begins. The cuts depend only on the bytes beside
-them, so the same passage gives the same chunks in every document. A rolling hash
-names the chunks, and each distinct chunk is encoded once and then reused. A cut
-next to white space beyond ASCII may fall inside a token of the whole text; the
-chunks on both sides are then encoded again as one, until both ends are certain.
-At last the ids' bytes must agree with the text; a text where they do not is
-encoded whole. The ids are those of encoding every text by itself.
+A rolling hash of the last bytes says where texts are cut, so the same passage gives
+the same chunks in every document. Each distinct chunk is encoded once and then reused.
+Cuts can fall inside a word, where the chunks' tokens differ from the whole text's.
+Every join is therefore repaired: what lies between the nearest places where a token
+is certain to begin is encoded again as one. The span grows over as many chunks as it
+takes, and from its ends on both encodings agree. The ids are those of encoding every
+text by itself.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.texts import NOT_SPACE, Block, ranges, span_hashes, text_blocks, with_columns
+from marketlens.llm.texts import NOT_SPACE, Block, mix, ranges, span_hashes, text_blocks, with_columns
 
-#: Distinct chunks that a task remembers before it starts anew.
-KNOWN_CHUNKS = 300_000
+#: Bytes of a chunk on average.
+CHUNK_BYTES = 512
+
+#: Tokens of distinct chunks that a task remembers before it starts anew.
+KNOWN_TOKENS = 2_000_000
 
 #: White space beyond ASCII, of which a run can continue over a cut.
 _WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
@@ -72,6 +76,7 @@ class ChunkEncoder(Vocabulary):
         self.forget()
 
     def forget(self) -> None:
+        """Release the chunks; a task does so when it ends."""
         self.known = np.zeros(0, np.uint64)
         self.known_start = self.known_length = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
@@ -79,58 +84,65 @@ class ChunkEncoder(Vocabulary):
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, block: Block, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        """Encode new chunks, given in order of their hashes.
-
-        Chunks that begin with white space keep their ids beside each other, so
-        those are encoded as one text and told apart by their lengths.
-        """
-        data = block.data.tobytes()
-        joined = NOT_SPACE[block.data[start]] == 0
-        order = np.concatenate([np.flatnonzero(~joined), np.flatnonzero(joined)])
-        chunks = [data[a:b] for a, b in zip(start[order].tolist(), end[order].tolist())]
-        alone = len(chunks) - int(joined.sum())
-        found = np.concatenate(self.encode_texts([c.decode() for c in [*chunks[:alone], b"".join(chunks[alone:])]]))
-        bounds = np.concatenate([[0], np.cumsum((end - start)[order])])
-        firsts = np.searchsorted(np.cumsum(self.lengths[found]), bounds, "right")
-        length = np.empty(len(order), np.int64)
-        begin = np.empty(len(order), np.int64)
-        length[order], begin[order] = np.diff(firsts), len(self.pool) + firsts[:-1]
-        at = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, at, hashes)
-        self.known_start = np.insert(self.known_start, at, begin)
-        self.known_length = np.insert(self.known_length, at, length)
-        self.pool = np.concatenate([self.pool, found])
-
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of the block's texts, and where each text's ids begin and end."""
-        cuts = _cuts(block)
-        start, end = cuts[:-1], cuts[1:]
+    def _encode_spans(self, block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Ids of byte spans, each encoded by itself and equal ones once, one after the other."""
         hashes = span_hashes(block, start, end, fold=False)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_CHUNKS:
+        if len(self.pool) > KNOWN_TOKENS:
             self.forget()
-        near = np.minimum(np.searchsorted(self.known, distinct), max(len(self.known) - 1, 0))
-        new = first[self.known[near] != distinct] if len(self.known) else first
-        if len(new):
-            self._learn(block, hashes[new], start[new], end[new])
+        new = ~np.isin(distinct, self.known)
+        if new.any():
+            data, at = block.data.tobytes(), first[new]
+            found = self.encode_texts([data[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
+            length = np.array([len(f) for f in found])
+            place = np.searchsorted(self.known, distinct[new])
+            self.known = np.insert(self.known, place, distinct[new])
+            self.known_start = np.insert(self.known_start, place, len(self.pool) + np.cumsum(length) - length)
+            self.known_length = np.insert(self.known_length, place, length)
+            self.pool = np.concatenate([self.pool, *found])
         at = np.searchsorted(self.known, distinct)[which]
-        ids = self.pool[ranges(self.known_start[at], self.known_length[at])]
-        bounds = np.concatenate([[0], np.cumsum(self.known_length[at])])[np.searchsorted(cuts, block.offsets)]
-        return self._agreed(block, ids, bounds)
+        return self.pool[ranges(self.known_start[at], self.known_length[at])]
 
-    def _agreed(self, block: Block, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, with texts encoded whole where the ids' bytes are not the text's."""
-        if np.array_equal(self.decode(ids), block.data):
-            return ids, bounds
-        texts = [block.data[a:b] for a, b in zip(block.offsets[:-1], block.offsets[1:])]
-        parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        parts = [p if np.array_equal(self.decode(p), t) else self.encode_texts([t.tobytes().decode()])[0] for p, t in zip(parts, texts)]
-        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the block's texts, and where each text's ids begin and end."""
+        cuts, certain = _cuts(block), _certain_starts(block)
+        ids = self._encode_spans(block, cuts[:-1], cuts[1:])
+        starts = np.cumsum(self.lengths[ids]) - self.lengths[ids]
+
+        # Around every join, the span between two certain starts is encoded again as one.
+        joins = np.searchsorted(certain, cuts)
+        joins = np.unique(joins[certain[joins] != cuts])
+        first, end = certain[joins - 1], certain[joins]
+        repaired = self._encode_spans(block, first, end)
+        length = self.lengths[repaired]
+        moved = np.cumsum(length) - length
+        span = np.searchsorted(np.cumsum(end - first), moved, "right")
+        moved += (first - (np.cumsum(end - first) - (end - first)))[span]
+
+        near = np.searchsorted(first, starts, "right") - 1
+        stays = (near < 0) | (starts >= np.append(end, 0)[near])
+        starts, ids = np.concatenate([starts[stays], moved]), np.concatenate([ids[stays], repaired])
+        order = np.argsort(starts, kind="stable")
+        return ids[order], np.searchsorted(starts[order], block.offsets)
 
 
 def _cuts(block: Block) -> np.ndarray:
-    """Where chunks begin: at each text, and where ASCII white space follows a word."""
+    """Where chunks begin and end: at each text, and where a hash of the last eight bytes says so."""
+    data = np.concatenate([block.data, np.zeros(8, np.uint8)])
+    windows = np.ndarray(len(block.data), "<u8", data, strides=(1,))
+    after = np.flatnonzero(mix(windows) % np.uint64(CHUNK_BYTES) == 0) + 8
+    after = after[after < len(block.data)]
+    begins = np.zeros(len(block.data) + 1, bool)
+    begins[after[(data[after] & 0xC0) != 0x80]] = True
+    begins[block.offsets] = True
+    return np.flatnonzero(begins)
+
+
+def _certain_starts(block: Block) -> np.ndarray:
+    """Where a token begins whatever stands around: at each text, and at ASCII white space after a word.
+
+    White space beyond ASCII can go on in the ASCII white space after it.
+    """
     data = block.data
     space = NOT_SPACE[data] == 0
     at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
@@ -139,10 +151,7 @@ def _cuts(block: Block) -> np.ndarray:
     for c in _WIDE_SPACES:
         near = wide[at[wide] >= len(c)]
         certain[near[np.all([data[at[near] - len(c) + k] == b for k, b in enumerate(c)], axis=0)]] = False
-    begins = np.zeros(len(data) + 1, bool)
-    begins[at[certain]] = True
-    begins[block.offsets] = True
-    return np.flatnonzero(begins)
+    return np.unique(np.concatenate([at[certain], block.offsets]))
 
 
 @cache
@@ -156,48 +165,57 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encode_texts(documents: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer: str, keep: list[str], decode: str | None = None) -> DataFrame:
     """The ``keep`` columns of ``documents`` and the token ids of ``text``.
 
     ``tokenizer`` is the path of a byte-level BPE file in the tokenizers
     library's format, which every machine must have. New columns: n_tokens, and
-    token_ids as little-endian unsigned 32-bit integers. A null or empty text
-    has no tokens. A special token written out in a text becomes its id.
+    token_ids as little-endian unsigned 32-bit integers. They take the place of
+    kept columns of these names. A null or empty text has no tokens. A special
+    token written out in a text becomes its id. With ``decode``, the text that
+    the ids give back comes along in a column of that name.
     """
+    added = ["n_tokens", "token_ids", *([decode] if decode else [])]
+    keep = [c for c in keep if c not in added]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                ids, bounds = encoder.encode(block)
-                raw = ids.astype("<u4", copy=False).tobytes()
-                found = [raw[4 * a : 4 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                yield with_columns(
-                    batch.slice(block.first, block.n_texts),
-                    {"n_tokens": pa.array(np.diff(bounds), pa.int64()), "token_ids": pa.array(found, pa.binary())},
-                    keep,
-                )
+        try:
+            for batch in batches:
+                for block in text_blocks(batch.column("text")):
+                    ids, bounds = encoder.encode(block)
+                    new = [pa.array(np.diff(bounds), pa.int64()), pa.array(_pieces(ids.astype("<u4", copy=False), bounds), pa.binary())]
+                    if decode:
+                        ends = np.concatenate([[0], np.cumsum(encoder.lengths[ids])])[bounds]
+                        new.append(pa.array([_text(p) for p in _pieces(encoder.decode(ids), ends)], pa.string()))
+                    yield with_columns(batch.slice(block.first, block.n_texts), dict(zip(added, new)), keep)
+        finally:
+            encoder.forget()
 
-    fields = [documents.schema[c] for c in keep]
-    schema = T.StructType([*fields, T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())])
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode, schema)
+    kinds = [T.LongType(), T.BinaryType(), T.StringType()]
+    schema = T.StructType([*(documents.schema[c] for c in keep), *(T.StructField(c, k) for c, k in zip(added, kinds))])
+    return documents.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*keep, "text"]))).mapInArrow(encode, schema)
 
 
-def decode_tokens(encoded: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of ``encoded`` and the text of its token_ids, as ``decoded``.
+def _pieces(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    raw, size = values.tobytes(), values.itemsize
+    return [raw[size * a : size * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
-    Bytes that are no UTF-8, as when a character's tokens are cut apart, become
-    replacement characters. Null ids give an empty text.
-    """
+
+def _text(found: bytes) -> str:
+    """Bytes that are no UTF-8, as when a character's tokens are cut apart, become replacement characters."""
+    return found.decode("utf-8", "replace")
+
+
+def decode_tokens(encoded: DataFrame, tokenizer: str, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of ``encoded`` and the text of its token_ids, as ``decoded``; null ids give an empty text."""
+    keep = [c for c in keep if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary(tokenizer)
         for batch in batches:
-            texts = []
-            for ids in batch.column("token_ids"):
-                found = tokens.decode(np.frombuffer(ids.as_py() or b"", "<u4"))
-                texts.append(found.tobytes().decode("utf-8", "replace"))
+            texts = [_text(tokens.decode(np.frombuffer(ids.as_py() or b"", "<u4")).tobytes()) for ids in batch.column("token_ids")]
             yield with_columns(batch, {"decoded": pa.array(texts, pa.string())}, keep)
 
     schema = T.StructType([*(encoded.schema[c] for c in keep), T.StructField("decoded", T.StringType())])
-    return encoded.select(*dict.fromkeys([*keep, "token_ids"])).mapInArrow(decode, schema)
+    return encoded.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*keep, "token_ids"]))).mapInArrow(decode, schema)

@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
@@ -22,21 +22,39 @@ _KEYS = ["conv_id", "call_id"]
 
 
 def canonical_json(value: object) -> str:
-    """One spelling for equal values: sorted keys, no spaces, characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """One spelling for equal values: sorted keys, no spaces, characters as they are.
+
+    Values that no JSON file can hold, such as NaN, raise a ValueError.
+    """
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _parsed(arguments: str | None) -> tuple[object, str | None]:
+    """The value of a JSON text; or the text itself and a problem, where it can't be read or written again."""
+    try:
+        value = json.loads(arguments or "")
+        canonical_json(value).encode()  # fails on half a surrogate pair
+        return value, None
+    except (ValueError, RecursionError):
+        return arguments, "arguments: no JSON"
+
+
+def _fits(value: object, kind: str) -> bool:
+    return isinstance(value, _KINDS.get(kind, object)) and not (isinstance(value, bool) and kind in ("number", "integer"))
 
 
 def schema_problem(value: object, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which a value departs from a JSON schema, or None.
 
-    Known are type, enum, required, properties, additionalProperties and items.
+    Known are type (one or a list), enum, required, properties, additionalProperties and items.
     A reference to another call's result fits everywhere.
     """
     if isinstance(value, dict) and list(value) == ["$result"]:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_fits(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the allowed values"
     inner: list[tuple[object, dict, str]] = []
@@ -52,14 +70,26 @@ def schema_problem(value: object, schema: dict, at: str = "arguments") -> str |
     return next((p for v, s, a in inner if (p := schema_problem(v, s, a))), None)
 
 
+def _needs() -> Column:
+    """The calls whose results a call's arguments use."""
+    found = F.regexp_extract_all("arguments", F.lit(r'"\$result"\s*:\s*"([^"]*)"'), F.lit(1))
+    return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
+
+
+def _early_calls(calls: DataFrame) -> DataFrame:
+    """(conv_id, call_id, early) of the calls that use the result of a later turn's call."""
+    needed = calls.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("made"))
+    needs = calls.select(*_KEYS, "turn", F.explode(_needs()).alias("need"))
+    return needs.join(needed, ["conv_id", "need"]).where("made > turn").select(*_KEYS, F.lit(True).alias("early")).distinct()
+
+
 def _call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level) of the calls that can be ordered.
 
     Level 0 uses no results, and each further level those of lower ones. A call
     that waits for a missing call or for itself has no level.
     """
-    needs = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$result"\s*:\s*"([^"]*)"'), F.lit(1)))
-    calls = calls.select(*_KEYS, F.coalesce(needs, F.array().cast("array<string>")).alias("needs"))
+    calls = calls.select(*_KEYS, _needs().alias("needs"))
     placed = calls.where(F.size("needs") == 0).select(*_KEYS, F.lit(0).alias("level"))
     waiting = stored(calls.where(F.size("needs") > 0), "waiting-calls")
     level = 0
@@ -71,7 +101,7 @@ def _call_levels(calls: DataFrame) -> DataFrame:
         ready = state.where(F.col("met") == F.size("needs")).select(*_KEYS, F.lit(level).alias("level"))
         if ready.isEmpty():
             break
-        placed = placed.unionByName(ready)
+        placed = stored(placed.unionByName(ready), "placed-calls")
         waiting = state.where(F.col("met") < F.size("needs")).drop("met")
     return placed
 
@@ -84,8 +114,8 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, schema
     text; ``schemas`` has the JSON schema of each tool's arguments. The lines
     of a conversation are in order by turn, level, call_id and part (0 message,
     1 call, 2 result). ``problem`` says what is wrong: arguments that are no
-    JSON or don't fit the schema, an unknown tool, a call without a result or
-    that can't be ordered, or a result without a call. Calls without an order,
+    JSON or don't fit the schema, an unknown tool, a call without a result, one
+    that can't be ordered or uses the result of a later turn, or a result without a call. Calls without an order,
     and results without a call, have a null level or turn and sort first.
 
     Of calls, or of results, that share an identifier, the first by their
@@ -96,7 +126,8 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, schema
     calls = calls.where(named).groupBy(*_KEYS).agg(F.min(F.struct("turn", "tool", "arguments")).alias("call")).select(*_KEYS, "call.*")
     results = results.where(named).groupBy(*_KEYS).agg(F.min(F.coalesce("text", F.lit(""))).alias("result"))
     calls = stored(calls, "calls")
-    linked = calls.withColumn("called", F.lit(True)).join(_call_levels(calls), _KEYS, "left").join(results, _KEYS, "full")
+    linked = calls.withColumn("called", F.lit(True)).join(_call_levels(calls), _KEYS, "left")
+    linked = linked.join(_early_calls(calls), _KEYS, "left").join(results, _KEYS, "full")
     said = messages.select("conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("result"))
     rows = said.unionByName(linked, allowMissingColumns=True)
 
@@ -106,7 +137,7 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, schema
                 lines = [line for row in batch.slice(start, 1000).to_pylist() for line in _lines(row, schemas)]
                 yield pa.RecordBatch.from_pylist(lines, _LINE)
 
-    columns = ["conv_id", "turn", "role", "result", "call_id", "tool", "arguments", "called", "level"]
+    columns = ["conv_id", "turn", "role", "result", "call_id", "tool", "arguments", "called", "level", "early"]
     types = dict(rows.dtypes)
     schema = "conv_id long, turn long, level int, call_id string, part int, problem string, line string"
     longs = [F.col(c).cast("long") if c in ("conv_id", "turn") and types[c] != "bigint" else F.col(c) for c in columns]
@@ -124,14 +155,12 @@ def _lines(row: dict, schemas: dict[str, dict]) -> Iterator[dict]:
         yield place | {"part": 0, "problem": None, "line": canonical_json({"role": row["role"], "content": row["result"]})}
         return
     if row["called"]:
-        arguments, problem = row["arguments"], None
-        try:
-            arguments = json.loads(arguments or "")
-        except ValueError:
-            problem = "arguments: no JSON"
+        arguments, problem = _parsed(row["arguments"])
         if row["tool"] not in schemas:
             problem = "unknown tool"
         problem = problem or schema_problem(arguments, schemas[row["tool"]])
+        if row["early"]:
+            problem = problem or "uses the result of a later turn"
         if row["level"] is None:
             problem = problem or "waits for a call that never ends"
         if row["result"] is None:

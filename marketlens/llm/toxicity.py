@@ -24,11 +24,11 @@ from marketlens.llm.texts import LETTERS_DIGITS, Block, text_blocks, with_column
 #: Word scores, each shared by the words that hash to its place.
 PLACES = 1 << 20
 
-#: Documents of either label that a word is taken to be in beforehand.
-PRIOR = 0.5
+#: Weight of the Dirichlet prior, in which words are as frequent as in all documents together.
+PRIOR = 0.16
 
 #: Standard errors by which a word's log-odds shrink towards 0.
-CAUTION = 2.5
+CAUTION = 1.75
 
 #: Score from which a passage counts.
 LEAST = 1.0
@@ -86,13 +86,22 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
     share = float(training.agg(F.avg("label")).first()[0] or 0.0)
     if not n_clean or not n_toxic:
         return Model(scores, 1.0, 1.0, share)
-    clean, toxic = words["clean"].to_numpy() + PRIOR, words["toxic"].to_numpy() + PRIOR
-    odds = np.log(toxic / (n_toxic + 2 * PRIOR - toxic)) - np.log(clean / (n_clean + 2 * PRIOR - clean))
-    error = np.sqrt(1 / toxic + 1 / clean)
-    scores[words["place"].to_numpy()] = np.sign(odds) * np.maximum(np.abs(odds) - CAUTION * error, 0)
+    scores[words["place"].to_numpy()] = log_odds(words["toxic"].to_numpy(), words["clean"].to_numpy())
     return _calibrated(training.where(calibrating & (F.col("label") == 0)), scores, share)
 
 
+def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How much more often toxic documents have each word, given how many of either label have it.
+
+    Both labels' word frequencies have one Dirichlet prior, so that a rare word
+    scores little, and the rest shrinks by its standard error.
+    """
+    prior = PRIOR * (toxic + clean)
+    toxic, clean = toxic + prior, clean + prior
+    odds = np.log(toxic / np.maximum(toxic.sum() - toxic, 1)) - np.log(clean / np.maximum(clean.sum() - clean, 1))
+    return np.sign(odds) * np.maximum(np.abs(odds) - CAUTION * np.sqrt(1 / toxic + 1 / clean), 0)
+
+
 def _calibrated(clean: DataFrame, scores: np.ndarray, share: float) -> Model:
     """The model whose chance passages are as those of clean documents not counted before.
 

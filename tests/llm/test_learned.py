@@ -40,6 +40,9 @@ def test_quality_and_toxicity_of_held_out_documents(spark, data_root):
     assert _held_out_accuracy(scored, labels, "quality", 0.3) > 0.98
     scored = toxicity.score_toxicity(documents, toxicity.fit(documents, labels), ["doc_id"])
     assert _held_out_accuracy(scored, labels, "toxic", 0.5) > 0.95
+    known = scored.join(labels, "doc_id").where(held_out() & F.col("toxic").isNotNull()).select("toxic", (F.col("score") >= 0.5).alias("found")).toPandas()
+    toxic = known["toxic"] == 1
+    assert known["found"][toxic].mean() >= 0.9 and toxic[known["found"]].mean() >= 0.8
 
 
 def test_classifiers_without_labels_or_texts(spark):
@@ -74,3 +77,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
 @pytest.mark.parametrize("value, problem", [([1, "a"], "arguments[1]: not of type number"), (3, "arguments: not of type array"), ([], None)])
 def test_schema_problems(value, problem):
     assert schema_problem(value, {"type": "array", "items": {"type": "number"}}) == problem
+
+
+def test_any_call_becomes_a_line(spark):
+    """Made-up chat turns with arguments that can't be read or written, and a call that comes too early."""
+    schemas = {"add": {"type": ["object", "null"], "properties": {"x": {"type": ["integer", "string"]}}}}
+    arguments = {"half": r'{"x": "\ud800"}', "deep": "[" * 100_000, "nan": '{"x": NaN}', "inf": '{"x": 1e999}', "null": "null", "list": '{"x": "a"}', "none": None}
+    calls = [(1, 1, name, "add", text) for name, text in arguments.items()]
+    calls += [(1, 1, "early", "add", '{"x": {"$result": "later"}}'), (1, 5, "later", "add", '{"x": 1}'), (1, 2, "lost", None, "{}")]
+    found = chat_lines(
+        spark.createDataFrame([], "conv_id long, turn long, role string, text string"),
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame([(1, c[2], "done") for c in calls], "conv_id long, call_id string, text string"),
+        schemas,
+    ).where("part = 1").collect()
+    no_json = "arguments: no JSON"
+    assert {r.call_id: r.problem for r in found} == {
+        "half": no_json, "deep": no_json, "nan": no_json, "inf": no_json, "none": no_json, "null": None, "list": None,
+        "early": "uses the result of a later turn", "later": None, "lost": "unknown tool",
+    }
+    assert all(json.loads(r.line)["tool_call"]["id"] == r.call_id for r in found)
