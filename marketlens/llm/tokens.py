@@ -26,7 +26,7 @@ from marketlens.llm.texts import NOT_SPACE, Block, mix, ranges, span_hashes, tex
 #: Bytes of a chunk on average.
 CHUNK_BYTES = 512
 
-#: Tokens of distinct chunks that a task remembers before it starts anew.
+#: Tokens of distinct chunks, and of words, that a task remembers before it starts anew.
 KNOWN_TOKENS = 2_000_000
 
 #: White space beyond ASCII, of which a run can continue over a cut.
@@ -65,8 +65,36 @@ class Vocabulary:
         return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
 
 
+class Known:
+    """Ids of the spans met so far, by the spans' hashes."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.start = self.length = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, length: np.ndarray, ids: np.ndarray) -> None:
+        """Add new hashes, in ascending order, with their ids one after the other."""
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.start = np.insert(self.start, place, len(self.ids) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, place, length)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes are new."""
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each span, and all ids."""
+        at = np.searchsorted(self.hashes, hashes)
+        return self.length[at], self.ids[ranges(self.start[at], self.length[at])]
+
+
 class ChunkEncoder(Vocabulary):
-    """A tokenizer file with the ids of the chunks met so far."""
+    """A tokenizer file with the ids of the chunks and words met so far."""
 
     def __init__(self, path: str):
         super().__init__(path)
@@ -76,44 +104,71 @@ class ChunkEncoder(Vocabulary):
         self.forget()
 
     def forget(self) -> None:
-        """Release the chunks; a task does so when it ends."""
-        self.known = np.zeros(0, np.uint64)
-        self.known_start = self.known_length = np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        """Release the ids; a task does so when it ends."""
+        self.chunks, self.words = Known(), Known()
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_spans(self, block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Ids of byte spans, each encoded by itself and equal ones once, one after the other."""
+    def _encode_words(self, block: Block, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids, and all ids, of spans without a certain start inside.
+
+        New ones that begin with white space and end with a word keep their tokens
+        side by side, so those are encoded as one text.
+        """
+        if len(self.words.ids) > KNOWN_TOKENS:
+            self.words = Known()
         hashes = span_hashes(block, start, end, fold=False)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.pool) > KNOWN_TOKENS:
-            self.forget()
-        new = ~np.isin(distinct, self.known)
+        distinct, first = np.unique(hashes, return_index=True)
+        new = self.words.lacks(distinct)
         if new.any():
-            data, at = block.data.tobytes(), first[new]
-            found = self.encode_texts([data[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
-            length = np.array([len(f) for f in found])
-            place = np.searchsorted(self.known, distinct[new])
-            self.known = np.insert(self.known, place, distinct[new])
-            self.known_start = np.insert(self.known_start, place, len(self.pool) + np.cumsum(length) - length)
-            self.known_length = np.insert(self.known_length, place, length)
-            self.pool = np.concatenate([self.pool, *found])
-        at = np.searchsorted(self.known, distinct)[which]
-        return self.pool[ranges(self.known_start[at], self.known_length[at])]
+            data, a, b = block.data.tobytes(), start[first[new]], end[first[new]]
+            beside = (NOT_SPACE[block.data[a]] == 0) & _after_word(block.data, b)
+            order = np.concatenate([np.flatnonzero(~beside), np.flatnonzero(beside)])
+            spans = [data[i:j] for i, j in zip(a[order].tolist(), b[order].tolist())]
+            alone = int((~beside).sum())
+            ids = np.concatenate(self.encode_texts([s.decode() for s in [*spans[:alone], b"".join(spans[alone:])]]))
+            firsts = np.searchsorted(np.cumsum(self.lengths[ids]), np.concatenate([[0], np.cumsum((b - a)[order])]), "right")
+            begin, length = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+            begin[order], length[order] = firsts[:-1], np.diff(firsts)
+            self.words.learn(distinct[new], length, ids[ranges(begin, length)])
+        return self.words.find(hashes)
+
+    def _encode_chunks(self, block: Block, cuts: np.ndarray, certain: np.ndarray) -> np.ndarray:
+        """Ids of the chunks between the cuts, each as if it were a text, one after the other."""
+        if len(self.chunks.ids) > KNOWN_TOKENS:
+            self.chunks = Known()
+        start, end = cuts[:-1], cuts[1:]
+        hashes = span_hashes(block, start, end, fold=False)
+        distinct, first = np.unique(hashes, return_index=True)
+        new = self.chunks.lacks(distinct)
+        if new.any():
+            a, b = start[first[new]], end[first[new]]
+            low, high = np.searchsorted(certain, a, "right"), np.searchsorted(certain, b)
+            inside = certain[ranges(low, high - low)]
+            # Every chunk's own start, followed by the certain starts inside it.
+            n = high - low + 1
+            begins = np.empty(n.sum(), np.int64)
+            own = np.cumsum(n) - n
+            begins[own] = a
+            begins[np.delete(np.arange(len(begins)), own)] = inside
+            ends = np.append(begins[1:], 0)
+            ends[own + n - 1] = b
+            length, ids = self._encode_words(block, begins, ends)
+            self.chunks.learn(distinct[new], np.add.reduceat(length, own), ids)
+        return self.chunks.find(hashes)[1]
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the block's texts, and where each text's ids begin and end."""
         cuts, certain = _cuts(block), _certain_starts(block)
-        ids = self._encode_spans(block, cuts[:-1], cuts[1:])
+        ids = self._encode_chunks(block, cuts, certain)
         starts = np.cumsum(self.lengths[ids]) - self.lengths[ids]
 
         # Around every join, the span between two certain starts is encoded again as one.
         joins = np.searchsorted(certain, cuts)
         joins = np.unique(joins[certain[joins] != cuts])
         first, end = certain[joins - 1], certain[joins]
-        repaired = self._encode_spans(block, first, end)
+        _, repaired = self._encode_words(block, first, end)
         length = self.lengths[repaired]
         moved = np.cumsum(length) - length
         span = np.searchsorted(np.cumsum(end - first), moved, "right")
@@ -139,19 +194,20 @@ def _cuts(block: Block) -> np.ndarray:
 
 
 def _certain_starts(block: Block) -> np.ndarray:
-    """Where a token begins whatever stands around: at each text, and at ASCII white space after a word.
-
-    White space beyond ASCII can go on in the ASCII white space after it.
-    """
-    data = block.data
-    space = NOT_SPACE[data] == 0
+    """Where a token begins whatever stands around: at each text, and at ASCII white space after a word."""
+    space = NOT_SPACE[block.data] == 0
     at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    certain = np.ones(len(at), bool)
+    return np.unique(np.concatenate([at[_after_word(block.data, at)], block.offsets]))
+
+
+def _after_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is no white space, also beyond ASCII."""
+    word = NOT_SPACE[data[at - 1]] > 0
     wide = np.flatnonzero(data[at - 1] >= 0x80)
     for c in _WIDE_SPACES:
         near = wide[at[wide] >= len(c)]
-        certain[near[np.all([data[at[near] - len(c) + k] == b for k, b in enumerate(c)], axis=0)]] = False
-    return np.unique(np.concatenate([at[certain], block.offsets]))
+        word[near[np.all([data[at[near] - len(c) + k] == b for k, b in enumerate(c)], axis=0)]] = False
+    return word
 
 
 @cache
