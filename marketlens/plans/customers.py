@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers as c
+from marketlens.operators import month_spans
 from marketlens.operators import reviews as r
 from marketlens.plans import inputs
 
@@ -53,3 +54,8 @@ def review_answer_delay(spark: SparkSession, root: str) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many buyers come back in the months after their first purchase."""
     return c.buyer_cohort_retention(inputs.orders(spark, root), inputs.customers(spark, root))
+
+
+def buyers_over_month_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers over every span of months, which monthly counts can't be added up to give."""
+    return month_spans.buyers_over_month_spans(inputs.orders(spark, root), inputs.customers(spark, root))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import delivery as d
-from marketlens.operators import joins, late_risk
+from marketlens.operators import joins, late_risk, waiting
 from marketlens.plans import inputs
 
 
@@ -96,3 +96,8 @@ def late_delivery_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.
     return late_risk.late_delivery_risk(
         inputs.orders(spark, root), inputs.customers(spark, root), inputs.items(spark, root), inputs.sellers(spark, root), cutoff
     )
+
+
+def delivery_waiting_curve(spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 10, 1)) -> DataFrame:
+    """How long buyers of each state wait for delivery, counting the orders still under way on ``as_of``."""
+    return waiting.delivery_waiting_curve(inputs.orders(spark, root), inputs.customers(spark, root), as_of)
