@@ -62,7 +62,9 @@ def _taken_in(pairs: DataFrame) -> DataFrame:
 
 def _merged(clusters: DataFrame, radius: float) -> DataFrame:
     """(map, cluster, into) of the clusters that others within ``radius`` take in."""
-    pairs, taken = _larger_neighbours(clusters, radius), []
+    pairs, taken = stored(_larger_neighbours(clusters, radius), "close-markers"), []
+    if pairs.isEmpty():
+        return pairs.select(*_ID, F.col("near").alias("into"))
     for _ in range(PASSES):
         taken.append(_taken_in(pairs))
         gone = taken[-1].select(*_ID)
