@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import backlog, bounds, joins, late_risk, seller_record, waiting
 from marketlens.operators import delivery as d
-from marketlens.operators import joins, late_risk, waiting
 from marketlens.plans import inputs
 
 
@@ -101,3 +101,18 @@ def late_delivery_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.
 def delivery_waiting_curve(spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 10, 1)) -> DataFrame:
     """How long buyers of each state wait for delivery, counting the orders still under way on ``as_of``."""
     return waiting.delivery_waiting_curve(inputs.orders(spark, root), inputs.customers(spark, root), as_of)
+
+
+def delivery_scorecard_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """How far chance alone could move each figure of the delivery scorecard."""
+    return bounds.delivery_scorecard_bounds(inputs.orders(spark, root), inputs.reviews(spark, root))
+
+
+def daily_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders under way and overdue at the end of every day."""
+    return backlog.daily_backlog(inputs.orders(spark, root))
+
+
+def seller_record_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's earlier orders, deliveries and reviews as known at every purchase."""
+    return seller_record.seller_record_at_purchase(inputs.items(spark, root), inputs.orders(spark, root), inputs.reviews(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import clusters, conform
+from marketlens.operators import clusters, conform, nearest
 from marketlens.operators import geo as g
 from marketlens.operators import products as p
 from marketlens.plans import inputs
@@ -86,6 +86,11 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nearest_sellers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest sellers of every buyer area, for short and cheap delivery."""
+    return nearest.nearest_sellers(inputs.customers(spark, root), inputs.sellers(spark, root), inputs.geolocation(spark, root), k)
+
+
 def products_with_english_category(spark: SparkSession, root: str) -> DataFrame:
     return p.products_with_english_category(
         inputs.products(spark, root), inputs.category_names(spark, root)
