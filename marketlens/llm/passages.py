@@ -5,11 +5,15 @@ an index of its own documents (a shard) and searches all windows in it at once,
 documents are read once and never shuffled. The index is an FM-index: the words
 that come before the sorted suffixes of the shard, in a wavelet matrix that counts
 a word's occurrences before any position, and every few suffixes' positions.
+
+Tasks hold a bounded part of the windows. A benchmark with more is searched part after
+part, each time over the documents and what was found in them so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.texts import LETTERS_DIGITS, Words, ngram_hashes, ranges, text_blocks, with_columns, words_of
+from marketlens.llm.storage import stored
+from marketlens.llm.texts import LETTERS_DIGITS, Words, ngram_hashes, ranges, text_blocks, words_of
 
 WINDOW_WORDS = 10
 
 #: Windows searched in one pass over a shard; more are searched in further passes.
 PASS_WINDOWS = 200_000
 
+#: Passes whose windows every task holds at a time; for more, documents are read again.
+HELD_PASSES = 5
+
 #: One in so many suffixes keeps its position.
 SAMPLING = 8
 
@@ -135,7 +143,7 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 def _window_passes(benchmark: DataFrame, size: int) -> Iterator[Windows]:
     """The benchmark's windows in parts of about PASS_WINDOWS."""
-    windows = _windows(benchmark, size)
+    windows = stored(_windows(benchmark, size), "benchmark-windows")
     parts = 1 + windows.count() // PASS_WINDOWS
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part).toPandas()
@@ -184,32 +192,57 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, keep: list[str], s
     them). Null and empty texts have no words. Items without an id take words
     out too, but can't be listed.
     """
-    passes = [documents.sparkSession.sparkContext.broadcast(w) for w in _window_passes(benchmark.select("item_id", "text"), size)]
+    nothing = {"hit": F.lit(None).cast("binary"), "found": F.array().cast("array<string>")}
+    marked = documents.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), "text", *(c.alias(n) for n, c in nothing.items()))
+    parts = batched(_window_passes(benchmark.select("item_id", "text"), size), HELD_PASSES)
+    held = None
+    for passes in chain([next(parts, ())], parts):
+        if held is not None:
+            marked = stored(marked.select("kept", "text", "hit", "found"), "marked-words")
+            held.destroy()
+        held = documents.sparkSession.sparkContext.broadcast(passes)
+        marked = _searched(marked, held)
+    return marked.select("kept.*", "n_words", "n_hit", F.col("found").alias("item_ids"), "clean_text")
+
+
+def _searched(marked: DataFrame, passes: Broadcast) -> DataFrame:
+    """Add the occurrences of some windows to ``marked`` (kept, text, hit, found).
+
+    ``hit`` has a bit for every word of the text; null stands for none hit yet.
+    """
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
+                rows = batch.slice(block.first, block.n_texts)
                 words = words_of(block, LETTERS_DIGITS)
-                hit, items = _hits(words, block.n_texts, passes)
-                spans = _merged(words, hit)
-                new = {
-                    "n_words": pa.array(words.counts(block.n_texts), pa.int64()),
+                counts = words.counts(block.n_texts)
+                bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
+                hit, items = _hits(words, rows.column("found").to_pylist(), passes.value)
+                for k, bits in enumerate(rows.column("hit").to_pylist()):
+                    if bits:
+                        hit[bounds[k] : bounds[k + 1]] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=int(counts[k])).astype(bool)
+                columns = {
+                    "kept": rows.column("kept"),
+                    "text": rows.column("text"),
+                    "hit": pa.array([np.packbits(hit[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+                    "found": pa.array(items, pa.list_(pa.string())),
+                    "n_words": pa.array(counts, pa.int64()),
                     "n_hit": pa.array(np.bincount(words.text[hit], minlength=block.n_texts), pa.int64()),
-                    "item_ids": pa.array(items, pa.list_(pa.string())),
-                    "clean_text": pa.array(_without(block.data, block.offsets, spans), pa.string()),
+                    "clean_text": pa.array(_without(block.data, block.offsets, _merged(words, hit)), pa.string()),
                 }
-                yield with_columns(batch.slice(block.first, block.n_texts), new, keep)
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    added = T._parse_datatype_string("n_words long, n_hit long, item_ids array<string>, clean_text string")
-    schema = T.StructType([*(documents.schema[c] for c in keep), *added])
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(mark, schema)
+    rows = marked.select("kept", "text", "hit", "found")
+    schema = T.StructType([*rows.schema, *T._parse_datatype_string("n_words long, n_hit long, clean_text string")])
+    return rows.mapInArrow(search, schema)
 
 
-def _hits(words: Words, n_texts: int, passes: list[Broadcast]) -> tuple[np.ndarray, list[list[str]]]:
-    """Whether each word is inside an occurrence, and every text's items."""
+def _hits(words: Words, found: list[list[str]], passes: tuple[Windows, ...]) -> tuple[np.ndarray, list[list[str]]]:
+    """Whether each word is inside an occurrence, and every text's items with those ``found`` before."""
     depth = np.zeros(len(words.hash) + 1, np.int64)
-    items: list[set[str]] = [set() for _ in range(n_texts)]
-    for windows in (p.value for p in passes):
+    items = [set(x) for x in found]
+    for windows in passes:
         first, window = _occurrences(words, windows)
         np.add.at(depth, first, 1)
         np.add.at(depth, first + windows.lengths[window], -1)
