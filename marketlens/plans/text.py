@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import sentences
+from marketlens.operators import review_mood, sentences
 from marketlens.operators import text as t
 from marketlens.plans import inputs
 
@@ -60,3 +60,8 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 def punkt_review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Words of every review by sentence, with abbreviations learned from the reviews."""
     return sentences.punkt_review_tokens(inputs.reviews(spark, root))
+
+
+def review_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each written review's text goes with a score of 4 or 5, to find scores that contradict it."""
+    return review_mood.review_text_mismatch(inputs.reviews(spark, root))
