@@ -10,9 +10,10 @@ learned stays in tables that are joined to the words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import tokenize
@@ -40,14 +41,15 @@ class SentenceModel(NamedTuple):
 
 
 def _chunks(text: str) -> Column:
-    """(chunk, before, after) of every run without white space; null at the ends."""
+    """(chunk, before, after) of every run without white space; null at the ends.
+
+    The neighbours come from shifted copies of the array: inside a lambda, the
+    text would be searched again for every chunk.
+    """
     found = F.regexp_extract_all(F.col(text), F.lit(_CHUNK), F.lit(0))
-    return F.transform(
-        found,
-        lambda chunk, k: F.struct(
-            chunk.alias("chunk"), F.when(k > 0, F.get(found, k - 1)).alias("before"), F.get(found, k + 1).alias("after")
-        ),
-    )
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), found), 1, F.size(found))
+    after = F.slice(found, 2, F.size(found))
+    return F.arrays_zip(found, before, after).cast("array<struct<chunk:string,before:string,after:string>>")
 
 
 def _bare(chunk: Column) -> Column:
@@ -83,13 +85,22 @@ def _ratio(together: Column, first: Column, second: Column, total: int) -> Colum
 
 
 def learn_sentences(texts: DataFrame, text: str = "text") -> SentenceModel:
-    """Learn abbreviations, first words and word pairs from all ``texts``."""
-    seen = texts.select(F.explode(_chunks(text)).alias("c")).select(
-        _word(F.col("c.chunk")).alias("word"), _dotted(F.col("c.chunk")).alias("dotted"), _word(F.col("c.after")).alias("after"),
-        _capital(F.col("c.chunk")).alias("capital"), F.coalesce(F.col("c.before").rlike(r"[.?!…]" + _CLOSING), F.lit(True)).alias("first"),
+    """Learn abbreviations, first words and word pairs from all ``texts``.
+
+    The texts are read once: different chunks are counted first, and their counts
+    stay in Spark's cache, as all tables of the model come from them.
+    """
+    chunk, after = F.col("c.chunk"), F.col("c.after")
+    first = F.coalesce(F.col("c.before").rlike(r"[.?!…]" + _CLOSING), F.lit(True))
+    times = texts.select(F.explode(_chunks(text)).alias("c")).groupBy(
+        chunk.alias("chunk"), F.when(chunk.contains("."), after).alias("after"), first.alias("first")
+    ).agg(F.count("*").alias("times")).persist()
+    seen = times.select(
+        _word(F.col("chunk")).alias("word"), _dotted(F.col("chunk")).alias("dotted"), _word(F.col("after")).alias("after"),
+        _capital(F.col("chunk")).alias("capital"), "first", "times",
     ).where("word != ''")
     counts = seen.groupBy("word").agg(
-        F.count("*").cast("double").alias("n"), F.count_if("dotted").cast("double").alias("n_dotted"),
+        F.sum("times").cast("double").alias("n"), F.sum(F.when(F.col("dotted"), F.col("times")).otherwise(0)).cast("double").alias("n_dotted"),
         (F.count_if(~F.col("capital")) > 0).alias("small"), (F.count_if(F.col("capital") & ~F.col("first")) > 0).alias("capital_inside"),
     )
     total, dots = counts.agg(F.sum("n"), F.sum("n_dotted")).first()
@@ -103,7 +114,7 @@ def learn_sentences(texts: DataFrame, text: str = "text") -> SentenceModel:
     score = gain * F.exp(-letters) * (F.length("word") - letters + 1) * F.pow(F.greatest(letters, F.lit(1)), -plain)
     counts = counts.withColumn("abbreviation", F.col("word").rlike(r"\p{L}") & (F.col("n_dotted") > 0) & (score >= ABBREVIATION))
 
-    stops = seen.where("dotted AND after != ''").groupBy("word", "after").agg(F.count("*").cast("double").alias("together"))
+    stops = seen.where("dotted AND after != ''").groupBy("word", "after").agg(F.sum("times").cast("double").alias("together"))
     known = counts.select("word", "n_dotted", "abbreviation")
     after = counts.select(F.col("word").alias("after"), F.col("n").alias("n_after"))
     pairs = stops.join(known, "word").join(after, "after")
@@ -123,42 +134,75 @@ def sentence_tokens(texts: DataFrame, model: SentenceModel, keep: list[str], tex
     in a row do before a word that is only capital when it begins one. Rows that
     repeat give their tokens once each; null and empty texts have none.
     """
-    rows = texts.where(F.col(text).isNotNull()).groupBy(*keep, text).agg(F.count("*").alias("copies"))
-    key = [*keep, "digest"]
-    chunks = rows.select(*keep, "copies", F.md5(text).alias("digest"), F.posexplode(_chunks(text)).alias("place", "c"))
-    chunk, follows = F.col("c.chunk"), F.col("c.after")
-    marks = chunks.select(
-        *key, "copies", "place", chunk.alias("chunk"), _word(chunk).alias("word"), _word(follows).alias("after"), _dotted(chunk).alias("dotted"),
-        _capital(follows).alias("capital"), follows.isNull().alias("last"),
+    rows = texts.where(F.col(text).isNotNull()).select(*keep, F.col(text).alias("text"), F.sha2(text, 256).alias("digest"))
+    chunks = rows.select("digest", "text").distinct().select("digest", F.posexplode(_chunks("text")).alias("place", "c"))
+    marks = chunks.select("digest", "place", "c.chunk", F.col("c.after").alias("follows")).where(
+        F.col("follows").isNull() | F.col("chunk").rlike("[.?!…]" + _CLOSING)
+    )
+    found = marks.join(_boundaries(marks, model), ["chunk", "follows"], "left").groupBy("digest").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "place", F.coalesce("ends", F.lit(True)).alias("ends"), F.coalesce("stays", F.lit(False)).alias("stays")
+        ))).alias("marks")
+    )
+    tokens = rows.join(found, "digest").select(*keep, F.posexplode(_placed_tokens("text", "marks")).alias("pos", "token"))
+    return tokens.select(*keep, "token.sentence", "pos", "token.word")
+
+
+def _boundaries(marks: DataFrame, model: SentenceModel) -> DataFrame:
+    """For every different chunk and what follows it: does a sentence end there, and does a full stop stay with its word?"""
+    chunk, follows = F.col("chunk"), F.col("follows")
+    pairs = marks.where(follows.isNotNull()).select("chunk", "follows").distinct().select(
+        "chunk", "follows", _word(chunk).alias("word"), _word(follows).alias("after"), _dotted(chunk).alias("dotted"), _capital(follows).alias("capital")
     )
     own = model.words.where("abbreviation").select("word", "abbreviation")
     begin = model.words.where("starter OR (small AND NOT capital_inside)").select(F.col("word").alias("after"), F.lit(True).alias("opens"))
-    marks = marks.join(own, "word", "left").join(begin, "after", "left").join(model.pairs.withColumn("held", F.lit(True)), ["word", "after"], "left")
+    pairs = pairs.join(own, "word", "left").join(begin, "after", "left").join(model.pairs.withColumn("held", F.lit(True)), ["word", "after"], "left")
 
     opens = F.col("capital") & F.coalesce("opens", F.lit(False))
     short = F.coalesce("abbreviation", F.lit(False)) | F.col("word").rlike(r"^\p{L}$")
-    number = F.col("word").rlike(r"^\p{N}+$") & ~F.coalesce("capital", F.lit(False))
+    number = F.col("word").rlike(r"^\p{N}+$") & ~F.col("capital")
     bound = F.coalesce("held", F.lit(False)) & (short | F.col("word").rlike(r"^\p{N}+$"))
     ends = (
-        F.when(F.col("last") | F.col("chunk").rlike("[?!]" + _CLOSING), True)
+        F.when(chunk.rlike("[?!]" + _CLOSING), True)
         .when(F.col("dotted"), F.when(bound | number, False).when(short, opens).otherwise(True))
-        .when(F.col("chunk").rlike(r"(\.{2,}|…)" + _CLOSING), opens)
+        .when(chunk.rlike(r"(\.{2,}|…)" + _CLOSING), opens)
         .otherwise(False)
     )
-    tokens = tokenize("chunk", lowercase=False)
-    joined = F.concat(F.slice(tokens, 1, F.size(tokens) - 2), F.array(F.concat(F.element_at(tokens, -2), F.lit("."))))
-    stays = F.col("dotted") & F.col("chunk").endswith(".") & ~F.col("ends")
-    words = marks.withColumn("ends", ends).withColumn("tokens", F.when(stays, joined).otherwise(tokens))
-
-    before = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = words.select(
-        *keep, "copies", "tokens",
-        F.coalesce(F.sum(F.col("ends").cast("int")).over(before), F.lit(0)).cast("int").alias("sentence"),
-        F.coalesce(F.sum(F.size("tokens")).over(before), F.lit(0)).alias("first"),
-    )
-    repeated = placed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copy")
-    found = repeated.select(*keep, "sentence", "first", F.posexplode("tokens").alias("k", "word"))
-    return found.select(*keep, "sentence", (F.col("first") + F.col("k")).cast("int").alias("pos"), "word")
+    return pairs.select("chunk", "follows", ends.alias("ends"), (F.col("dotted") & chunk.endswith(".") & ~ends).alias("stays"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, even where ``use`` has lambdas that read it for every item."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _placed_tokens(text: str, marks: str) -> Column:
+    """(sentence, word) of every token, from the marked places: where a sentence ends or a full stop stays.
+
+    The text is cut after every marked chunk, and the parts of a sentence are put together again.
+    """
+    def stay(tokens: Column) -> Column:
+        return F.concat(F.slice(tokens, 1, F.size(tokens) - 2), F.array(F.concat(F.element_at(tokens, -2), F.lit("."))))
+
+    def parts(chunks: Column) -> Column:
+        def part(mark: Column, k: Column) -> Column:
+            before = F.coalesce(F.get(F.col(marks), k - 1)["place"], F.lit(-1))
+            words = tokenize(F.array_join(F.slice(chunks, before + 2, mark["place"] - before), " "), lowercase=False)
+            return _once(words, lambda tokens: F.when(mark["stays"], stay(tokens)).otherwise(tokens))
+
+        return F.transform(F.col(marks), part)
+
+    def sentences(cut: Column, ends: Column) -> Column:
+        def sentence(end: Column, k: Column) -> Column:
+            before = F.coalesce(F.get(ends, k - 1), F.lit(-1))
+            words = F.flatten(F.slice(cut, before + 2, end - before))
+            return F.transform(words, lambda word: F.struct(k.alias("sentence"), word.alias("word")))
+
+        return F.flatten(F.transform(ends, sentence))
+
+    chunks = F.regexp_extract_all(F.col(text), F.lit(_CHUNK), F.lit(0))
+    ends = F.filter(F.transform(F.col(marks), lambda mark, k: F.when(mark["ends"], k)), lambda k: k.isNotNull())
+    return _once(_once(chunks, parts), lambda cut: _once(ends, lambda places: sentences(cut, places)))
 
 
 def punkt_review_tokens(reviews: DataFrame) -> DataFrame:

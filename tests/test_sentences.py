@@ -1,6 +1,7 @@
 """Sentence boundaries learned from made-up reviews with abbreviations, initials and numbers."""
 
 import random
+import time
 
 import pytest
 
@@ -48,3 +49,13 @@ def test_repeated_reviews_repeat_their_tokens(spark):
     rows = [("r1", "o1", 5, None, "Bom. Muito bom", None, None)] * 2 + [("r2", "o1", 5, None, None, None, None)]
     found = punkt_review_tokens(spark.createDataFrame(rows, RAW_DDL["order_reviews"])).collect()
     assert sorted((r.sentence, r.pos, r.word) for r in found) == sorted([(0, 0, "Bom"), (0, 1, "."), (1, 2, "Muito"), (1, 3, "bom")] * 2)
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """Made up for the test: one review of 24,000 words, where searching the text again for every word takes minutes."""
+    text = "Chegou ontem! Muito bom " * 6000
+    rows = [("r1", "o1", 5, None, text, None, None)]
+    began = time.monotonic()
+    found = punkt_review_tokens(spark.createDataFrame(rows, RAW_DDL["order_reviews"])).selectExpr("count(*)", "max(pos)", "max(sentence)").first()
+    assert tuple(found) == (30000, 29999, 6000)
+    assert time.monotonic() - began < 60
